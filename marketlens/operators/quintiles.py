@@ -51,14 +51,22 @@ def global_rank(df: DataFrame, order: list[Column], name: str, buckets: int | No
     )
 
 
-def add_tiles(df: DataFrame, specs: dict[str, list[Column]], n: int = 5, buckets: int | None = None) -> DataFrame:
-    """Append one ``n``-tile column per entry of ``specs`` (tile name -> total order)."""
+def add_tiles(df: DataFrame, key: str, specs: dict[str, list[Column]], n: int = 5,
+              buckets: int | None = None) -> DataFrame:
+    """Append one ``n``-tile column per entry of ``specs`` (tile name -> total order).
+
+    Every ranking reads ``df`` itself (which must be stored), never the output of
+    another ranking, so each range partitioning samples the same deterministic
+    input; the ranks are then joined back by ``key``.
+    """
     total = df.count()
     out = df
     for tile, order in specs.items():
         rank_col = f"_{tile}_rank"
-        out = global_rank(out, order, rank_col, buckets)
-        out = out.withColumn(tile, tile_of_rank(F.col(rank_col), F.lit(total).cast("long"), n)).drop(rank_col)
+        ranked = global_rank(df, order, rank_col, buckets).select(
+            key, tile_of_rank(F.col(rank_col), F.lit(total).cast("long"), n).alias(tile)
+        )
+        out = out.join(ranked, key)
     return out
 
 

@@ -496,7 +496,7 @@ def rfm_person_scores(metrics: DataFrame, buckets: int | None = None) -> DataFra
 
     ``metrics`` must be stored (deterministic), see :func:`global_rank`.
     """
-    scored = add_tiles(metrics, rfm_order(), n=5, buckets=buckets)
+    scored = add_tiles(metrics, "customer_unique_id", rfm_order(), n=5, buckets=buckets)
     return scored.withColumn(
         "rfm_cell", F.concat_ws("", F.col("r_score").cast("string"), F.col("f_score").cast("string"),
                                 F.col("m_score").cast("string"))
