@@ -230,8 +230,11 @@ def geo_coverage_gaps(customers: DataFrame, geolocation: DataFrame) -> DataFrame
     )
 
 
-def order_count_mismatches(dim_customer: DataFrame, fact: DataFrame, n: int = 10) -> DataFrame:
-    """Persons whose order count differs between the customer dimension and the fact."""
+def order_count_mismatches(dim_customer: DataFrame, fact: DataFrame, n: int | None = 10) -> DataFrame:
+    """Persons whose order count differs between the customer dimension and the fact.
+
+    With ``n`` the first ``n`` persons by id (a distributed top-k); without, all of them.
+    """
     dim = (
         dim_customer.where(F.col("customer_unique_id").isNotNull())
         .groupBy("customer_unique_id")
@@ -242,12 +245,10 @@ def order_count_mismatches(dim_customer: DataFrame, fact: DataFrame, n: int = 10
         .groupBy("customer_unique_id")
         .agg(F.countDistinct("order_id").alias("fact_orders"))
     )
-    return (
-        dim.join(fct, "customer_unique_id")
-        .where(F.col("dimension_orders") != F.col("fact_orders"))
-        .orderBy("customer_unique_id")
-        .limit(n)
-    )
+    mismatched = dim.join(fct, "customer_unique_id").where(F.col("dimension_orders") != F.col("fact_orders"))
+    if n is None:
+        return mismatched
+    return mismatched.orderBy("customer_unique_id").limit(n)
 
 
 def timeline_violations(fact: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import quality, reports
-from marketlens.operators.model import DIM_CUSTOMER_COLUMNS
 from marketlens.plans.warehouse import Warehouse, store
 from marketlens.schemas import GOLD_VIEWS, RAW_TABLES, SILVER_TABLES
 from marketlens.sources.tables import read_raw, table_path
@@ -405,8 +404,22 @@ def key_volumes(spark: SparkSession, root: str) -> DataFrame:
     return quality.key_volumes(warehouse(spark, root).fact_sales)
 
 
-def dim_customer_columns() -> list[str]:
-    return list(DIM_CUSTOMER_COLUMNS)
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    from marketlens.plans.checks import quality_report as report
+
+    return report(warehouse(spark, root))
+
+
+def silver_load(spark: SparkSession, root: str) -> DataFrame:
+    from marketlens.plans.loads import silver_load_job
+
+    return silver_load_job(spark, root)
+
+
+def gold_publish(spark: SparkSession, root: str) -> DataFrame:
+    from marketlens.plans.loads import gold_publish_job
+
+    return gold_publish_job(spark, root)
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "os", "threading")]

@@ -41,6 +41,15 @@ class Warehouse:
                   as_of: dt.datetime = DEFAULT_AS_OF) -> "Warehouse":
         return cls(spark, read_all_raw(spark, root), loaded_at=loaded_at, as_of=as_of)
 
+    @classmethod
+    def from_silver(cls, spark: SparkSession, silver: dict[str, DataFrame], loaded_at: dt.datetime | None = None,
+                    as_of: dt.datetime = DEFAULT_AS_OF) -> "Warehouse":
+        """A warehouse whose silver tables are already stored (for example by a load job)."""
+        wh = cls(spark, {}, loaded_at=loaded_at, as_of=as_of)
+        for name, df in silver.items():
+            wh.__dict__[name] = df
+        return wh
+
     # ---------------------------------------------------------------- silver
     @cached_property
     def customers(self) -> DataFrame:
