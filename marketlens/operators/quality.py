@@ -7,8 +7,6 @@ DataFrame, so the checks run as distributed jobs however large the tables are.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +23,14 @@ from marketlens.schemas import (
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    """Union by name as a balanced tree, so building the plan stays n log n, not n squared."""
+    frames = list(frames)
+    while len(frames) > 1:
+        paired = [frames[i].unionByName(frames[i + 1]) for i in range(0, len(frames) - 1, 2)]
+        if len(frames) % 2:
+            paired.append(frames[-1])
+        frames = paired
+    return frames[0]
 
 
 def _count_if(cond: Column) -> Column:
@@ -117,34 +122,50 @@ def duplicate_keys(df: DataFrame, keys: list[str], check_name: str) -> DataFrame
 # ----------------------------------------------------------------- profiles
 
 
-def _unpivot_one_row(one: DataFrame, table: str, names: list[str], value_cols: dict[str, list[str]]) -> DataFrame:
-    """Turn a one-row aggregate with columns ``{metric}__{column}`` into one row per column."""
-    structs = [
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(col).alias("column_name"),
-            *[F.col(f"`{metric}__{col}`").alias(metric) for metric in value_cols[col]],
-        )
-        for col in names
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _profile(df: DataFrame, table: str, columns: list[str], metrics: dict[str, str]) -> DataFrame:
+    """One aggregate pass computing ``metrics`` (name -> SQL template over ``{c}``) for every
+    column, unpivoted with ``stack`` into one row per column.
+
+    The aggregate and the unpivot are each a single SQL expression list, which
+    keeps plan construction cheap however many columns a table has.
+    """
+    aggs = [
+        F.expr(template.format(c=_quote(c))).alias(f"{metric}__{i}")
+        for i, c in enumerate(columns)
+        for metric, template in metrics.items()
     ]
-    return one.select(F.explode(F.array(*structs)).alias("p")).select("p.*")
+    one = df.agg(*aggs)
+    items = ", ".join(
+        ", ".join([_literal(c)] + [f"`{metric}__{i}`" for metric in metrics]) for i, c in enumerate(columns)
+    )
+    names = ", ".join(["column_name", *metrics])
+    return one.selectExpr(f"stack({len(columns)}, {items}) AS ({names})").select(
+        F.lit(table).alias("table_name"), "column_name", *metrics
+    )
 
 
 def null_profile(df: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
     """NULLs per column, in one aggregate pass."""
     cols = columns or [c for c in df.columns if c != LOAD_TIME_COLUMN]
-    one = df.agg(*[_count_if(F.col(f"`{c}`").isNull()).alias(f"null_count__{c}") for c in cols])
-    return _unpivot_one_row(one, table, cols, {c: ["null_count"] for c in cols})
+    return _profile(df, table, cols, {"null_count": "count_if({c} IS NULL)"})
 
 
 def whitespace_profile(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
     """Values starting and values ending with U+0020, per column."""
-    aggs = []
-    for c in columns:
-        aggs.append(_count_if(F.col(c).startswith(" ")).alias(f"leading_space__{c}"))
-        aggs.append(_count_if(F.col(c).endswith(" ")).alias(f"trailing_space__{c}"))
-    one = df.agg(*aggs)
-    return _unpivot_one_row(one, table, columns, {c: ["leading_space", "trailing_space"] for c in columns})
+    return _profile(
+        df,
+        table,
+        columns,
+        {"leading_space": "count_if(startswith({c}, ' '))", "trailing_space": "count_if(endswith({c}, ' '))"},
+    )
 
 
 def leading_symbol_count(df: DataFrame, column: str, stage: str) -> DataFrame:
@@ -182,14 +203,9 @@ def range_profile(df: DataFrame, column: str, metric: str, lower: float, upper:
 
 def sign_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     """Negative and zero values per column; NULL counts in neither."""
-    aggs = []
-    for c in columns:
-        aggs.append(_count_if(F.col(c) < 0).alias(f"negative_count__{c}"))
-        aggs.append(_count_if(F.col(c) == 0).alias(f"zero_count__{c}"))
-    one = df.agg(*aggs)
-    return _unpivot_one_row(one, "", columns, {c: ["negative_count", "zero_count"] for c in columns}).select(
-        "column_name", "negative_count", "zero_count"
-    )
+    return _profile(
+        df, "", columns, {"negative_count": "count_if({c} < 0)", "zero_count": "count_if({c} = 0)"}
+    ).select("column_name", "negative_count", "zero_count")
 
 
 def orphan_keys(child: DataFrame, parent: DataFrame, key: str, check_name: str) -> DataFrame:

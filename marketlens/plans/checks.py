@@ -43,6 +43,17 @@ def _row(name: str, observed: DataFrame | Column, expected: str, source: DataFra
     )
 
 
+def _per_column(profile: DataFrame, prefix: str, metric: str, informational: list[str]) -> DataFrame:
+    """One check per profiled column; columns in ``informational`` only report."""
+    expected = F.when(F.col("column_name").isin(informational), F.lit(INFO)).otherwise(F.lit("0")) \
+        if informational else F.lit("0")
+    return profile.select(
+        F.concat(F.lit(prefix), F.col("column_name")).alias("check_name"),
+        F.col(metric).cast("long").alias("observed"),
+        expected.alias("expected"),
+    )
+
+
 def _count_rows(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("observed"))
 
@@ -64,34 +75,21 @@ def quality_report(w: Warehouse) -> DataFrame:
     for t in SILVER_TABLES:
         df = w.silver(t)
         cols = [c for c in df.columns if c != "dwn_create_date"]
-        prof = quality.null_profile(df, t, cols)
-        for c in cols:
-            expected = INFO if (t, c) in NULLABLE_SILVER else "0"
-            rows.append(
-                _row(f"nulls:silver.{t}.{c}",
-                     prof.where(F.col("column_name") == c).select(F.col("null_count").alias("observed")), expected)
-            )
+        allowed = [c for c in cols if (t, c) in NULLABLE_SILVER]
+        rows.append(_per_column(quality.null_profile(df, t, cols), f"nulls:silver.{t}.", "null_count", allowed))
         strings = [
             f.name for f in df.schema.fields
             if isinstance(f.dataType, T.StringType) and f.name not in ("review_comment_title", "review_comment_message")
         ]
         if strings:
             ws = quality.whitespace_profile(df, t, strings)
-            for c in strings:
-                pick = ws.where(F.col("column_name") == c)
-                rows.append(_row(f"leading_space:silver.{t}.{c}", pick.select(F.col("leading_space").alias("observed")), "0"))
-                rows.append(_row(f"trailing_space:silver.{t}.{c}", pick.select(F.col("trailing_space").alias("observed")), "0"))
+            rows.append(_per_column(ws, f"leading_space:silver.{t}.", "leading_space", []))
+            rows.append(_per_column(ws, f"trailing_space:silver.{t}.", "trailing_space", []))
 
     for v in GOLD_VIEWS:
         df = w.gold(v)
-        prof = quality.null_profile(df, v)
-        for c in df.columns:
-            allowed = NULLABLE_GOLD_PREFIXES.get(v, ())
-            expected = INFO if c.startswith(allowed) else "0"
-            rows.append(
-                _row(f"nulls:gold.{v}.{c}",
-                     prof.where(F.col("column_name") == c).select(F.col("null_count").alias("observed")), expected)
-            )
+        allowed = [c for c in df.columns if c.startswith(NULLABLE_GOLD_PREFIXES.get(v, ()))]
+        rows.append(_per_column(quality.null_profile(df, v), f"nulls:gold.{v}.", "null_count", allowed))
 
     rows.append(_row("leading_symbols:silver.geolocation.geolocation_city",
                      quality.leading_symbol_count(w.geolocation, "geolocation_city", "silver")

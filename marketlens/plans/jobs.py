@@ -279,7 +279,7 @@ def contract_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, root: str) -> DataFrame:
-    w = warehouse(spark, root)
+    w = warehouse(spark, root).with_stored_gold()
     tables = {name: w.silver(name) for name in SILVER_TABLES}
     tables.update({name: w.gold(name) for name in GOLD_VIEWS})
     return quality.row_counts(tables)
@@ -303,7 +303,7 @@ def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
-    w = warehouse(spark, root)
+    w = warehouse(spark, root).with_stored_gold()
     frames = [quality.null_profile(w.silver(t), t) for t in SILVER_TABLES]
     frames += [quality.null_profile(w.gold(v), v) for v in GOLD_VIEWS]
     return quality.union_all(frames)
@@ -407,7 +407,7 @@ def key_volumes(spark: SparkSession, root: str) -> DataFrame:
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     from marketlens.plans.checks import quality_report as report
 
-    return report(warehouse(spark, root))
+    return report(warehouse(spark, root).with_stored_gold())
 
 
 def silver_load(spark: SparkSession, root: str) -> DataFrame:

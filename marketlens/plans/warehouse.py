@@ -144,6 +144,27 @@ class Warehouse:
         return model.recency_segments(self.customer_lifecycle)
 
     # ------------------------------------------------------- stored datasets
+    def stored(self, name: str) -> DataFrame:
+        """Gold view ``name`` computed once and stored, for jobs that read it many times."""
+        key = f"gold:{name}"
+        if key not in self._stored:
+            self._stored[key] = store(self.spark, self.gold(name))
+        return self._stored[key]
+
+    def with_stored_gold(self) -> "Warehouse":
+        """A warehouse over the same silver whose gold views are stored once.
+
+        Checks that read every view several times then scan stored rows instead
+        of repeating each view's joins, and their plans stay shallow.
+        """
+        silver = {name: self.silver(name) for name in ("customers", "geolocation", "orders", "order_items",
+                                                        "payments", "reviews", "products", "sellers",
+                                                        "category_translation")}
+        wh = Warehouse.from_silver(self.spark, silver, loaded_at=self.loaded_at, as_of=self.as_of)
+        for name in ("dim_customer", "fact_sales", "dim_review", "dim_seller", "dim_product"):
+            wh.__dict__[name] = self.stored(name)
+        return wh
+
     def main_table(self) -> DataFrame:
         """The analytical dataset, stored once and reused by later reports."""
         if "main_table" not in self._stored:
@@ -156,12 +177,15 @@ class Warehouse:
 
 
 def store(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as a Parquet table in the shared folder and return it read back.
 
-    A reliable checkpoint survives the loss of the executors that computed it;
-    later reports read the stored rows instead of recomputing seven joins.
+    The written table cuts the lineage: later reports scan its files instead of
+    recomputing the joins behind it, and a lost executor costs a re-read, not a
+    recomputation.  Each call writes a new folder under the cluster's
+    ``spark.checkpoint.dir``.
     """
-    from marketlens.session import shared_dir
+    from marketlens.session import new_run_dir
 
-    shared_dir(spark)
-    return df.checkpoint(eager=True)
+    path = new_run_dir(spark, "stored")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
