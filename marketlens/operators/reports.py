@@ -106,12 +106,14 @@ def main_table(fact: DataFrame, dim_customer: DataFrame, segments: DataFrame, di
                dim_review: DataFrame, dim_seller: DataFrame) -> DataFrame:
     """Distinct reviewed sales lines with delivery, customer, product, review and seller fields.
 
-    The review dimension repeats a review per item; only its distinct
-    (order, review) columns are joined, which removes that fan-out before the
-    join instead of after it.  The review join runs first: it drops unreviewed
-    lines early and shares the fact's partitioning by order.  Identical units
-    merge and a person with two zip prefixes repeats a line per prefix, as the
-    final ``distinct`` defines.
+    Identical units merge and a person with two zip prefixes repeats a line per
+    prefix.  The duplicates are removed on the narrow fact columns *before* the
+    joins: every side joined afterwards is unique on its key (person and zip,
+    person, product, seller and zip) or made distinct (the order's reviews), so
+    the joins cannot create duplicate rows, and no shuffle ever carries the
+    long review texts only to drop copies.  The review dimension repeats a
+    review per item; only its distinct (order, review) columns are joined.  The
+    review join runs first: it drops unreviewed lines early.
     """
     reviews = (
         dim_review.where(F.col("review_id").isNotNull() & F.col("order_id").isNotNull())
@@ -136,6 +138,7 @@ def main_table(fact: DataFrame, dim_customer: DataFrame, segments: DataFrame, di
             "order_delivered_customer_date",
             "order_estimated_delivery_date",
         )
+        .distinct()
         .join(reviews, "order_id")
         .join(dim_product.select("product_id", "product_category"), "product_id", "left")
         .join(dim_seller, "seller_id", "left")
@@ -169,7 +172,7 @@ def main_table(fact: DataFrame, dim_customer: DataFrame, segments: DataFrame, di
         "seller_city",
         "seller_state",
         "seller_zip_code",
-    ).distinct()
+    )
 
 
 # ------------------------------------------------------------ purchase velocity
