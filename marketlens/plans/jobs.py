@@ -215,6 +215,29 @@ def approx_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_rfm_scores(reports.rfm_metrics(w.main_table()))
 
 
+def rfm_kmeans_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from marketlens.operators import learning
+
+    w, _ = _rfm_person_scores(spark, root)
+    return learning.rfm_kmeans_clusters(w._stored["rfm_metrics"])
+
+
+def low_review_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    from marketlens.operators import learning
+
+    w = warehouse(spark, root)
+    features = store(spark, learning.order_features(w.fact_sales, w.reviews_by_order))
+    return learning.low_review_risk_model(features)
+
+
+def first_basket_ltv_model(spark: SparkSession, root: str) -> DataFrame:
+    from marketlens.operators import learning
+
+    w = warehouse(spark, root)
+    features = store(spark, learning.first_basket_features(w.fact_sales, w.dim_product))
+    return learning.first_basket_ltv_model(features)
+
+
 def segment_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.segment_summary(warehouse(spark, root).value_segments)
 
