@@ -823,3 +823,67 @@ def approx_price_percentiles(fact: DataFrame, dim_product: DataFrame, accuracy:
         F.col("_p")[0].cast("decimal(10,2)").alias("p50_price"),
         F.col("_p")[1].cast("decimal(10,2)").alias("p90_price"),
     )
+
+
+def review_response_times(reviews: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """How long reviews wait for an answer, per review score.
+
+    Per score (NULL is a group): reviews, mean and longest calendar days from
+    creation to answer over answered reviews (2 dp), and the percentage of
+    answered reviews answered more than ``late_after_days`` days after creation.
+    """
+    days = days_between("review_creation_date", "review_answer_timestamp")
+    per_score = reviews.groupBy("review_score").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count(days).alias("_answered"),
+        F.sum(days.cast("long")).alias("_days"),
+        F.max(days).cast("int").alias("max_answer_days"),
+        F.count(F.when(days > late_after_days, 1)).alias("_late"),
+    )
+    return per_score.select(
+        "review_score",
+        "reviews",
+        exact_ratio("_days", "_answered").alias("average_answer_days"),
+        "max_answer_days",
+        exact_ratio("_late", "_answered", factor=100).alias("late_answer_percentage"),
+    )
+
+
+def seller_customer_state_flows(fact: DataFrame, dim_seller: DataFrame, dim_latest: DataFrame) -> DataFrame:
+    """Delivered shipments per (seller state, customer state): count, mean delivery days, late share.
+
+    A shipment is a distinct (order, seller) of the fact with purchase and
+    delivery times; each seller's state is the greatest of its dimension rows
+    and each person's state comes from their latest customer record.
+    """
+    shipments = (
+        fact.where(F.col("order_purchase_timestamp").isNotNull() & F.col("order_delivered_customer_date").isNotNull()
+                   & F.col("seller_id").isNotNull())
+        .select(
+            "order_id",
+            "seller_id",
+            "customer_unique_id",
+            days_between("order_purchase_timestamp", "order_delivered_customer_date").alias("days"),
+            (F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date")).alias("late"),
+        )
+        .distinct()
+    )
+    sellers = dim_seller.groupBy("seller_id").agg(F.max("seller_state").alias("seller_state"))
+    persons = dim_latest.select("customer_unique_id", "customer_state")
+    flows = (
+        shipments.join(sellers, "seller_id", "left")
+        .join(persons, "customer_unique_id", "left")
+        .groupBy("seller_state", "customer_state")
+        .agg(
+            F.count(F.lit(1)).alias("shipments"),
+            F.sum(F.col("days").cast("long")).alias("_days"),
+            F.count(F.when(F.col("late"), 1)).alias("_late"),
+        )
+    )
+    return flows.select(
+        "seller_state",
+        "customer_state",
+        "shipments",
+        exact_ratio("_days", "shipments").alias("average_delivery_days"),
+        exact_ratio("_late", "shipments", factor=100).alias("late_percentage"),
+    )

@@ -238,6 +238,15 @@ def first_basket_ltv_model(spark: SparkSession, root: str) -> DataFrame:
     return learning.first_basket_ltv_model(features)
 
 
+def review_response_times(spark: SparkSession, root: str) -> DataFrame:
+    return reports.review_response_times(warehouse(spark, root).reviews)
+
+
+def seller_customer_state_flows(spark: SparkSession, root: str) -> DataFrame:
+    w = warehouse(spark, root)
+    return reports.seller_customer_state_flows(w.fact_sales, w.dim_seller, w.dim_customer_latest)
+
+
 def segment_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.segment_summary(warehouse(spark, root).value_segments)
 
