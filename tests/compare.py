@@ -58,6 +58,6 @@ def assert_same(spark_df, root: str, sql: str, ignore: tuple[str, ...] = ("dwn_c
         only_spark = list((left - right).items())[:5]
         only_duck = list((right - left).items())[:5]
         raise AssertionError(
-            f"{sum(left.values())} spark rows vs {sum(right.values())} reference rows\n"
-            f"only in spark: {only_spark}\nonly in reference: {only_duck}"
+            f"{sum(left.values())} spark rows vs {sum(right.values())} SQL rows\n"
+            f"only in spark: {only_spark}\nonly in SQL: {only_duck}"
         )
