@@ -43,15 +43,20 @@ def _row(name: str, observed: DataFrame | Column, expected: str, source: DataFra
     )
 
 
-def _per_column(profile: DataFrame, prefix: str, metric: str, informational: list[str]) -> DataFrame:
-    """One check per profiled column; columns in ``informational`` only report."""
-    expected = F.when(F.col("column_name").isin(informational), F.lit(INFO)).otherwise(F.lit("0")) \
-        if informational else F.lit("0")
-    return profile.select(
-        F.concat(F.lit(prefix), F.col("column_name")).alias("check_name"),
-        F.col(metric).cast("long").alias("observed"),
-        expected.alias("expected"),
-    )
+def _table_checks(df: DataFrame, table: str, columns: list[str], strings: list[str],
+                  nullable: list[str]) -> DataFrame:
+    """Row count, NULLs per column and padded strings per column of one table, in one pass."""
+    checks: list[tuple[str, str, str]] = [(f"row_count:{table}", "count(1)", INFO)]
+    for c in columns:
+        q = "`" + c + "`"
+        checks.append((f"nulls:{table}.{c}", f"count_if({q} IS NULL)", INFO if c in nullable else "0"))
+    for c in strings:
+        q = "`" + c + "`"
+        checks.append((f"leading_space:{table}.{c}", f"count_if(startswith({q}, ' '))", "0"))
+        checks.append((f"trailing_space:{table}.{c}", f"count_if(endswith({q}, ' '))", "0"))
+    one = df.agg(*[F.expr(sql).cast("long").alias(f"_{i}") for i, (_, sql, _) in enumerate(checks)])
+    items = ", ".join(f"'{name}', `_{i}`, '{expected}'" for i, (name, _, expected) in enumerate(checks))
+    return one.selectExpr(f"stack({len(checks)}, {items}) AS (check_name, observed, expected)")
 
 
 def _count_rows(df: DataFrame) -> DataFrame:
@@ -75,21 +80,17 @@ def quality_report(w: Warehouse) -> DataFrame:
     for t in SILVER_TABLES:
         df = w.silver(t)
         cols = [c for c in df.columns if c != "dwn_create_date"]
-        allowed = [c for c in cols if (t, c) in NULLABLE_SILVER]
-        rows.append(_per_column(quality.null_profile(df, t, cols), f"nulls:silver.{t}.", "null_count", allowed))
         strings = [
             f.name for f in df.schema.fields
             if isinstance(f.dataType, T.StringType) and f.name not in ("review_comment_title", "review_comment_message")
         ]
-        if strings:
-            ws = quality.whitespace_profile(df, t, strings)
-            rows.append(_per_column(ws, f"leading_space:silver.{t}.", "leading_space", []))
-            rows.append(_per_column(ws, f"trailing_space:silver.{t}.", "trailing_space", []))
+        rows.append(_table_checks(df, f"silver.{t}", cols, strings,
+                                  [c for c in cols if (t, c) in NULLABLE_SILVER]))
 
     for v in GOLD_VIEWS:
         df = w.gold(v)
         allowed = [c for c in df.columns if c.startswith(NULLABLE_GOLD_PREFIXES.get(v, ()))]
-        rows.append(_per_column(quality.null_profile(df, v), f"nulls:gold.{v}.", "null_count", allowed))
+        rows.append(_table_checks(df, f"gold.{v}", df.columns, [], allowed))
 
     rows.append(_row("leading_symbols:silver.geolocation.geolocation_city",
                      quality.leading_symbol_count(w.geolocation, "geolocation_city", "silver")
@@ -129,10 +130,6 @@ def quality_report(w: Warehouse) -> DataFrame:
     nulls = quality.null_rows(w.orders, w.products)
     rows.append(_row("orders_without_carrier_time", _count_rows(nulls.where(F.col("source") == "orders")), INFO))
     rows.append(_row("products_without_category", _count_rows(nulls.where(F.col("source") == "products")), "0"))
-    for name, df in {**{f"silver.{t}": w.silver(t) for t in SILVER_TABLES},
-                     **{f"gold.{v}": w.gold(v) for v in GOLD_VIEWS}}.items():
-        rows.append(_row(f"row_count:{name}", _count_rows(df), INFO))
-
     report = quality.union_all(rows)
     return report.select(
         "check_name",

@@ -324,3 +324,30 @@ def test_contract_violations(spark):
     assert got[("shoppers", "customer_state", "max_length")] == 1
     assert got[("order_payments", "order_id", "not_null")] == 1
     assert ("order_reviews", "review_comment_message", "max_length") not in got
+
+
+def _clean_tables(spark, price="10.00"):
+    return raw(
+        spark,
+        shoppers=[customer("c1", "u1", 1000)],
+        geo_points=[(1000, D("-10.00000000"), D("-40.00000000"), "cidade", "SP")],
+        purchase_orders=[("o1", "c1", "delivered", T0, T0, T0 + dt.timedelta(days=1), T0 + dt.timedelta(days=3),
+                          T0 + dt.timedelta(days=5))],
+        order_lines=[line("o1", 1, price=price)],
+        order_payments=[("o1", 1, "credit_card", 1, D("11.00"))],
+        order_reviews=[review("r1", "o1", 5, answer=T0 + dt.timedelta(days=4), created=T0 + dt.timedelta(days=4),
+                              title="ok", message="fine")],
+        catalog_products=[product("p1")],
+        merchants=[("s1", 1000, "cidade", "SP")],
+        category_names=[("cat_a", "cat_a_en")],
+    )
+
+
+def test_quality_report_passes_clean_data_and_fails_planted_fault(spark):
+    from marketlens.plans.checks import quality_report
+
+    clean = quality_report(Warehouse(spark, _clean_tables(spark), loaded_at=LOADED)).collect()
+    assert [r.check_name for r in clean if r.status == "fail"] == []
+    faulty = quality_report(Warehouse(spark, _clean_tables(spark, price="-1.00"), loaded_at=LOADED)).collect()
+    failed = {r.check_name for r in faulty if r.status == "fail"}
+    assert failed == {"negative:silver.order_items.price"}
