@@ -6,6 +6,7 @@ from marketlens.functions.expressions import (
     days_between,
     exact_ratio,
     months_between_calendar,
+    ntz_literal,
     round2,
     starts_with_symbol,
     strip_leading_symbols,
@@ -20,6 +21,7 @@ __all__ = [
     "days_between",
     "exact_ratio",
     "months_between_calendar",
+    "ntz_literal",
     "round2",
     "starts_with_symbol",
     "strip_leading_symbols",

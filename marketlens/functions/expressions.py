@@ -6,6 +6,8 @@ whole-stage code generation; none calls back into Python.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,6 +51,15 @@ def starts_with_symbol(c: ColumnOrName) -> Column:
     return v.rlike(HAS_LETTER_OR_DIGIT) & ~v.rlike(r"^[\p{L}\p{Nd}]")
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal of a wall-clock time, independent of any time zone.
+
+    ``lit(datetime)`` would pass through the process and session time zones and
+    shift the value when they differ.
+    """
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Calendar days from ``start`` to ``end``: midnights crossed, negative when earlier."""
     return F.datediff(F.to_date(_col(end)), F.to_date(_col(start)))

@@ -12,13 +12,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions import capitalize_first, strip_leading_symbols
+from marketlens.functions import capitalize_first, ntz_literal, strip_leading_symbols
 from marketlens.schemas import LOAD_TIME_COLUMN, RAW_SCHEMAS
 
 
 def stamp_load_time(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """Append the load time as a ``timestamp_ntz`` literal on every row."""
-    return df.withColumn(LOAD_TIME_COLUMN, F.lit(loaded_at).cast("timestamp_ntz"))
+    return df.withColumn(LOAD_TIME_COLUMN, ntz_literal(loaded_at))
 
 
 def _columns(raw_name: str) -> list[str]:

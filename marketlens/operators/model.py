@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import band, days_between, months_between_calendar
+from marketlens.functions import band, days_between, months_between_calendar, ntz_literal
 
 
 def _exact_mean(c: str, scale: int, precision: int) -> F.Column:
@@ -319,7 +319,7 @@ def customer_lifecycle(fact: DataFrame, as_of: dt.datetime) -> DataFrame:
     Recency counts midnights crossed from the last purchase to ``as_of``; account
     age counts month starts crossed from the first purchase.
     """
-    anchor = F.lit(as_of).cast("timestamp_ntz")
+    anchor = ntz_literal(as_of)
     per_person = fact.groupBy("customer_unique_id").agg(
         F.sum("item_price").cast("decimal(20,2)").alias("total_spend"),
         F.countDistinct("order_id").alias("total_orders"),

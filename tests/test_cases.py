@@ -351,3 +351,22 @@ def test_quality_report_passes_clean_data_and_fails_planted_fault(spark):
     faulty = quality_report(Warehouse(spark, _clean_tables(spark, price="-1.00"), loaded_at=LOADED)).collect()
     failed = {r.check_name for r in faulty if r.status == "fail"}
     assert failed == {"negative:silver.order_items.price"}
+
+
+def test_anchor_and_load_time_ignore_session_time_zone(spark):
+    tables = raw(
+        spark,
+        shoppers=[customer("c1", "u1")],
+        purchase_orders=[order("o1", "c1", ts=dt.datetime(2018, 9, 2, 23, 30))],
+        order_lines=[line("o1", 1)],
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        w = Warehouse(spark, tables, loaded_at=dt.datetime(2020, 1, 1, 0, 0), as_of=dt.datetime(2018, 9, 3))
+        life = w.customer_lifecycle.collect()[0]
+        stamp = w.customers.collect()[0].dwn_create_date
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert life.recency_days == 1
+    assert stamp == dt.datetime(2020, 1, 1, 0, 0)
