@@ -7,7 +7,6 @@ from marketlens.functions.expressions import (
     exact_ratio,
     months_between_calendar,
     ntz_literal,
-    round2,
     starts_with_symbol,
     strip_leading_symbols,
     trim_spaces,
@@ -22,7 +21,6 @@ __all__ = [
     "exact_ratio",
     "months_between_calendar",
     "ntz_literal",
-    "round2",
     "starts_with_symbol",
     "strip_leading_symbols",
     "trim_spaces",

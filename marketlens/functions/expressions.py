@@ -75,11 +75,6 @@ def year_month(c: ColumnOrName) -> Column:
     return F.date_format(_col(c), "yyyy-MM")
 
 
-def round2(c: ColumnOrName, precision: int = 10) -> Column:
-    """Round a decimal half away from zero to two places, as ``decimal(precision, 2)``."""
-    return F.round(_col(c), 2).cast(f"decimal({precision},2)")
-
-
 def exact_ratio(num: ColumnOrName, den: ColumnOrName, scale: int = 2, precision: int = 10,
                 factor: int = 1) -> Column:
     """``factor * num / den`` rounded half away from zero, in decimal arithmetic.

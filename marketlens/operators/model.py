@@ -335,15 +335,6 @@ def customer_lifecycle(fact: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
-VALUE_SEGMENTS = (
-    "Core VIP Loyalist",
-    "High-Value Whale",
-    "One-Time Churned",
-    "Newbie (Fresh Onboard)",
-    "Standard Active Buyer",
-)
-
-
 def value_segment(total_orders: F.Column, total_spend: F.Column, recency_days: F.Column) -> F.Column:
     """Five value segments; the first matching rule wins and a NULL never matches."""
     return band(

@@ -73,35 +73,6 @@ def category_sentiment(fact: DataFrame, dim_product: DataFrame, dim_review: Data
 
 # -------------------------------------------------------------- analytical table
 
-MAIN_TABLE_COLUMNS = [
-    "order_id",
-    "order_month_year",
-    "order_purchase_timestamp",
-    "order_delivered_customer_date",
-    "order_estimated_delivery_date",
-    "actual_delivery_days",
-    "days_before_or_after_estimate",
-    "customer_unique_id",
-    "customer_segment",
-    "customer_city",
-    "customer_state",
-    "customer_zip_code",
-    "product_id",
-    "product_category",
-    "item_price",
-    "freight_value",
-    "total_customer_transaction_value",
-    "review_id",
-    "review_score",
-    "review_title",
-    "review_message",
-    "seller_id",
-    "seller_city",
-    "seller_state",
-    "seller_zip_code",
-]
-
-
 def main_table(fact: DataFrame, dim_customer: DataFrame, segments: DataFrame, dim_product: DataFrame,
                dim_review: DataFrame, dim_seller: DataFrame) -> DataFrame:
     """Distinct reviewed sales lines with delivery, customer, product, review and seller fields.
@@ -177,14 +148,6 @@ def main_table(fact: DataFrame, dim_customer: DataFrame, segments: DataFrame, di
 
 # ------------------------------------------------------------ purchase velocity
 
-VELOCITY_COLUMNS = [
-    "total_repeat_buyers",
-    "average_days_to_second_purchase",
-    "fastest_conversion_days",
-    "slowest_conversion_days",
-]
-
-
 def _first_two_gap(rows: DataFrame, order: list[Column]) -> DataFrame:
     """Summarise the gap between each person's first and second row in ``order``.
 
@@ -383,9 +346,6 @@ def monthly_revenue(fact: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------- price tiers
 
-PRICE_BANDS = ("Below 50", "50-100", "100-500", "Above 500")
-
-
 def price_band(price: Column) -> Column:
     return band(
         None,

@@ -11,7 +11,6 @@ import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlens.operators import quality, reports
 from marketlens.plans.warehouse import Warehouse, store
@@ -452,6 +451,3 @@ def gold_publish(spark: SparkSession, root: str) -> DataFrame:
     from marketlens.plans.loads import gold_publish_job
 
     return gold_publish_job(spark, root)
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "os", "threading")]

@@ -8,7 +8,8 @@ the output exactly-once on top of Spark's at-least-once batch execution.
 
 Late rows are never dropped: none of these results is final at any event time,
 so no watermark is used and state is kept per key (order, review id, month);
-at large scale run them with the RocksDB state store provider.
+at large scale run them with the RocksDB state store provider
+(``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``).
 """
 
 from __future__ import annotations
@@ -20,9 +21,6 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlens.functions import capitalize_first
 from marketlens.schemas import RAW_SCHEMAS
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def _source(spark: SparkSession, name: str, folder: str, files_per_batch: int) -> DataFrame:
     return (
         spark.readStream.schema(RAW_SCHEMAS[name])
