@@ -847,3 +847,33 @@ def seller_customer_state_flows(fact: DataFrame, dim_seller: DataFrame, dim_late
         exact_ratio("_days", "shipments").alias("average_delivery_days"),
         exact_ratio("_late", "shipments", factor=100).alias("late_percentage"),
     )
+
+
+def freight_share_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Freight against item price per product category and purchase month.
+
+    Per (category, 'yyyy-MM' month of purchase): lines, item revenue, freight,
+    freight as a percentage of revenue (2 dp, NULL when revenue is 0) and the
+    percentage of lines shipped without freight (2 dp).  A product missing from
+    the product dimension is a NULL category.
+    """
+    lines = (
+        fact.where(F.col("order_purchase_timestamp").isNotNull())
+        .select("product_id", "item_price", "freight_value", year_month("order_purchase_timestamp").alias("period"))
+        .join(dim_product.select("product_id", "product_category"), "product_id", "left")
+    )
+    per = lines.groupBy("product_category", "period").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("item_price").cast("decimal(20,2)").alias("revenue"),
+        F.sum("freight_value").cast("decimal(20,2)").alias("freight"),
+        F.count(F.when(F.col("freight_value") == 0, 1)).alias("_free"),
+    )
+    return per.select(
+        "product_category",
+        "period",
+        "lines",
+        "revenue",
+        "freight",
+        exact_ratio("freight", "revenue", factor=100).alias("freight_share_percentage"),
+        exact_ratio("_free", "lines", factor=100).alias("zero_freight_percentage"),
+    )

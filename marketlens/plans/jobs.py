@@ -246,6 +246,11 @@ def seller_customer_state_flows(spark: SparkSession, root: str) -> DataFrame:
     return reports.seller_customer_state_flows(w.fact_sales, w.dim_seller, w.dim_customer_latest)
 
 
+def freight_share_by_category(spark: SparkSession, root: str) -> DataFrame:
+    w = warehouse(spark, root)
+    return reports.freight_share_by_category(w.fact_sales, w.dim_product)
+
+
 def segment_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.segment_summary(warehouse(spark, root).value_segments)
 
