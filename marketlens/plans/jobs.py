@@ -195,11 +195,17 @@ def category_yoy(spark: SparkSession, root: str) -> DataFrame:
     return reports.category_yoy(warehouse(spark, root).main_table())
 
 
-def _rfm_person_scores(spark: SparkSession, root: str) -> tuple[Warehouse, DataFrame]:
+def _rfm_metrics(spark: SparkSession, root: str) -> tuple[Warehouse, DataFrame]:
+    """Per-person RFM metrics of the analytical table, stored once per warehouse."""
     w = warehouse(spark, root)
+    if "rfm_metrics" not in w._stored:
+        w._stored["rfm_metrics"] = store(spark, reports.rfm_metrics(w.main_table()))
+    return w, w._stored["rfm_metrics"]
+
+
+def _rfm_person_scores(spark: SparkSession, root: str) -> tuple[Warehouse, DataFrame]:
+    w, metrics = _rfm_metrics(spark, root)
     if "rfm_person_scores" not in w._stored:
-        metrics = store(spark, reports.rfm_metrics(w.main_table()))
-        w._stored["rfm_metrics"] = metrics
         w._stored["rfm_person_scores"] = store(spark, reports.rfm_person_scores(metrics))
     return w, w._stored["rfm_person_scores"]
 
@@ -210,15 +216,15 @@ def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
-    w = warehouse(spark, root)
-    return reports.approx_rfm_scores(reports.rfm_metrics(w.main_table()))
+    _, metrics = _rfm_metrics(spark, root)
+    return reports.approx_rfm_scores(metrics)
 
 
 def rfm_kmeans_clusters(spark: SparkSession, root: str) -> DataFrame:
     from marketlens.operators import learning
 
-    w, _ = _rfm_person_scores(spark, root)
-    return learning.rfm_kmeans_clusters(w._stored["rfm_metrics"])
+    _, metrics = _rfm_metrics(spark, root)
+    return learning.rfm_kmeans_clusters(metrics)
 
 
 def low_review_risk_model(spark: SparkSession, root: str) -> DataFrame:
