@@ -1,0 +1,102 @@
+"""Secret scan with corpus-wide ownership of each candidate value.
+
+A credential that many owners publish is an example copied from documentation; one that
+only a single owner holds looks live.  Fixed patterns find the usual forms.  Other long
+random-looking strings count as secrets only when their value belongs to few owners.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from marketlens.llm import spans
+from marketlens.llm.tables import store
+
+_ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_ACCESS = r"AKIA[A-Z0-9]{12,}"
+_HEX = r"[0-9a-f]{32,}"
+#: Other candidates: 24 or more characters that mix digits, small and capital letters.
+_RANDOM = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?=[a-z0-9+/_-]*[A-Z])[A-Za-z0-9+/_-]{24,}"
+#: Kinds in the order in which spans with the same start are listed.
+KINDS = ("assign", "access", "hex", "owned")
+#: A value held by more owners or repositories than this is a widely copied example.
+MOST_OWNERS, MOST_REPOSITORIES = 2, 20
+
+MASK = "[SECRET]"
+
+
+def _secret(order: int, span: Column) -> Column:
+    """The secret itself: the assigned value, or the whole match."""
+    return F.regexp_extract(span["value"], _ASSIGN, 2) if order == 0 else span["value"]
+
+
+def _of_kind(text: Column, order: int, pattern: str) -> Column:
+    all_spans = spans.found(text, pattern)
+    if order == 0:
+        all_spans = F.filter(all_spans, lambda s: F.length(_secret(order, s)) >= 8)
+    return F.transform(all_spans, lambda s: F.struct(
+        s["start"].alias("start"), F.lit(order).alias("kind"), s["end"].alias("end"), F.xxhash64(_secret(order, s)).alias("value")
+    ))
+
+
+def _candidates(text: Column) -> Column:
+    """All spans of a text with the order of their kind and a hash of the secret value."""
+    return F.array_sort(F.concat(*[_of_kind(text, i, p) for i, p in enumerate((_ASSIGN, _ACCESS, _HEX, _RANDOM))]))
+
+
+def _listed(found: Column) -> Column:
+    names = F.array(*map(F.lit, KINDS))
+    return F.array_join(F.transform(found, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
+
+
+def scan(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
+    """One row per document: ``doc_id``, ``found`` (its spans) and how many are live or copied.
+
+    ``found`` holds structs of ``start``, ``kind`` (index in ``KINDS``), ``end``, ``value``
+    (a hash) and ``live``.  Pattern matches always stay; random-looking strings are kept
+    only outside of them and only if live.  A missing text is empty, a missing owner
+    or repository is not counted as one.
+    """
+    scanned = store(docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id"), F.col(owner).cast("string").alias("owner"),
+        F.col(repository).cast("string").alias("repository"), _candidates(F.coalesce("text", F.lit(""))).alias("found"),
+    ), "secret_candidates")
+    each = scanned.select("row", "owner", "repository", F.explode("found").alias("span")).withColumn("value", F.col("span.value"))
+    # Two steps of distinct rows, so that a value copied everywhere is reduced before it is gathered.
+    count = lambda column: each.groupBy("value", column).agg(F.lit(1).alias("one")).groupBy("value").agg(F.count(column).alias(f"{column}s"))
+    live = count("owner").join(count("repository"), "value").select(
+        "value", ((F.col("owners") <= MOST_OWNERS) & (F.col("repositorys") <= MOST_REPOSITORIES)).alias("live")
+    )
+    judged = each.select("row", "value", "span").join(live, "value").groupBy("row").agg(
+        F.array_sort(F.collect_list(F.struct("span.start", "span.kind", "span.end", "span.value", "live"))).alias("judged")
+    )
+    base = F.filter("judged", lambda s: s["kind"] < 3)
+    more = F.filter("judged", lambda s: (s["kind"] == 3) & s["live"] & ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    none = F.array().cast("array<struct<start:int,kind:int,end:int,value:bigint,live:boolean>>")
+    return scanned.select("row", "doc_id").join(judged, "row", "left").select(
+        "doc_id", F.coalesce(F.array_sort(F.concat(base, more)), none).alias("found")
+    )
+
+
+def secret_report(docs: DataFrame) -> DataFrame:
+    """One row per document with counts per kind, all spans as text, and live and copied secrets.
+
+    Spans are written ``kind:start:end`` by start and kind, in code points.  ``base_sha256``
+    covers the fixed patterns alone.  Documents without secrets have zeros and empty spans.
+    """
+    of = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    return scan(docs).select(
+        "doc_id", of(0).alias("n_assign"), of(1).alias("n_access"), of(2).alias("n_hex"),
+        F.sha2(_listed(F.filter("found", lambda s: s["kind"] < 3)), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"),
+        F.size(F.filter("found", lambda s: s["live"])).cast("long").alias("n_live"),
+        F.size(F.filter("found", lambda s: ~s["live"])).cast("long").alias("n_copied"),
+    )
+
+
+def mask_secrets(docs: DataFrame) -> DataFrame:
+    """The documents with live secrets masked in their texts; widely copied examples stay."""
+    live = scan(docs).select(F.col("doc_id").alias("_id"), F.filter("found", lambda s: s["live"]).alias("_spans")).where(F.size("_spans") > 0)
+    joined = docs.join(live.dropDuplicates(["_id"]), docs["doc_id"] == live["_id"], "left")
+    text = F.when(F.col("_spans").isNull(), docs["text"]).otherwise(spans.masked(docs["text"], F.col("_spans"), MASK))
+    return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
