@@ -51,17 +51,19 @@ class Words:
     hashes: np.ndarray
     bounds: np.ndarray
 
-    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Start positions (in ``hashes``) and hashes of all windows within one text."""
-        counts = np.diff(self.bounds)
-        room = np.repeat(self.bounds[1:], counts) - np.arange(len(self.hashes))
-        if len(self.hashes) < width:
-            return np.empty(0, np.int64), np.empty(0, np.uint64)
-        total = np.zeros(len(self.hashes) - width + 1, np.uint64)
+    def rolling(self, width: int) -> np.ndarray:
+        """Hash of the ``width`` words from each position on, across the ends of texts too."""
+        total = np.zeros(max(0, len(self.hashes) - width + 1), np.uint64)
         for j in range(width):
             total = total * _WINDOW_BASE + self.hashes[j : j + len(total)]
-        starts = np.flatnonzero(room[: len(total)] >= width)
-        return starts, mix(total[starts])
+        return mix(total)
+
+    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Start positions (in ``hashes``) and hashes of all windows within one text."""
+        hashes = self.rolling(width)
+        ends = np.repeat(self.bounds[1:], np.diff(self.bounds))[: len(hashes)]
+        starts = np.flatnonzero(ends - np.arange(len(hashes)) >= width)
+        return starts, hashes[starts]
 
     def texts_of(self, positions: np.ndarray) -> np.ndarray:
         """Index of the text that holds each word position."""
