@@ -39,6 +39,8 @@ LONG_LIST, MOST_MATCHES = 64, 4
 FREQUENT_SHINGLES = 500_000
 #: Classes per block when a large group is compared.
 BLOCK = 1_000
+#: Size of the filter for classes whose whole sets are compared.
+BITMAP_BITS = 1 << 26
 
 
 def _sets(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -68,16 +70,34 @@ def _class_ids(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return texthash.mix(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)
 
 
-def _per_set(emit: Callable, schema: pa.Schema) -> Callable:
+def _bitmap(classes: DataFrame) -> np.ndarray:
+    """Bits that classes map to.  Its size is fixed: with very many classes it lets more through, but never fewer."""
+    bit = F.pmod("class_id", F.lit(BITMAP_BITS))
+    rows = classes.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toPandas()
+    bitmap = np.zeros((BITMAP_BITS // 32_768 + 2, 4_096), np.uint8)
+    for part, bits in zip(rows["part"], rows["bits"]):
+        bitmap[part] = np.frombuffer(bytes(bits), np.uint8)
+    return bitmap.reshape(-1)
+
+
+def _in_bitmap(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the bit of each class is set; buckets count from 1 and their first one holds bit 0 too."""
+    bit = keys % BITMAP_BITS
+    part, place = np.where(bit > 0, 1 + (bit - 1) // 32_768, 0), np.where(bit > 0, (bit - 1) % 32_768, 0)
+    return bitmap[part * 4_096 + place // 8] >> (place % 8).astype(np.uint8) & 1 == 1
+
+
+def _per_set(emit: Callable, schema: pa.Schema, chosen: Callable | None = None) -> Callable:
     """A task function that calls ``emit(class_id, shingles)`` for each class the task meets first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for _, hashes, bounds in _sets(batch.column(0).to_pylist()):
-                found = []
-                for i, key in enumerate(_class_ids(hashes, bounds).tolist()):
-                    if bounds[i] < bounds[i + 1] and key not in seen:
+                found, keys = [], _class_ids(hashes, bounds)
+                some = chosen(keys) if chosen else np.ones(len(keys), bool)
+                for i, key in enumerate(keys.tolist()):
+                    if some[i] and bounds[i] < bounds[i + 1] and key not in seen:
                         seen.add(key)
                         found.append(emit(key, hashes[bounds[i] : bounds[i + 1]]))
                 if found:
@@ -222,8 +242,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ).withColumnRenamed("id", "class_id")
 
     schema = pa.schema([("class_id", pa.int64()), ("shingles", pa.list_(pa.int64()))])
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class_id")).union(groups.select("class_id")).distinct()
-    all_sets = texts.mapInArrow(_per_set(lambda key, s: (key, s.view(np.int64).tolist()), schema), "class_id long, shingles array<long>")
+    wanted = store(pairs.select(F.explode(F.array("a", "b")).alias("class_id")).union(groups.select("class_id")).distinct(), "wanted")
+    likely = _bitmap(wanted)
+    all_sets = texts.mapInArrow(
+        _per_set(lambda key, s: (key, s.view(np.int64).tolist()), schema, lambda keys: _in_bitmap(likely, keys)), "class_id long, shingles array<long>"
+    )
     sets = store(all_sets.join(wanted, "class_id", "left_semi").dropDuplicates(["class_id"]), "sets")
 
     a, b = (sets.select(F.col("class_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
