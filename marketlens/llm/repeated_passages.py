@@ -17,17 +17,19 @@ block one row.
 from __future__ import annotations
 
 import hashlib
+import pickle
 from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from marketlens.llm import texthash
-from marketlens.llm.tables import store
 
 WINDOW, PHRASE = 35, 4
 #: Characters of text in a block.
@@ -76,16 +78,33 @@ def _anchor_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _recurring(items: DataFrame) -> DataFrame:
-    """``(block, item)`` for items with two or more places in the corpus."""
-    by_block = store(items.groupBy("block", "item").agg(F.sum("places").alias("places")), "passage_items")
-    often = by_block.groupBy("item").agg(F.sum("places").alias("places")).where("places > 1").select("item")
-    return by_block.join(often, "item").select("block", "item")
+    """``(block, item)`` for items with two or more places in the corpus; an item has a row per block."""
+    places = F.sum("places").over(W.partitionBy("item"))
+    return items.withColumn("all_places", places).where("all_places > 1").select("block", "item")
 
 
-def _candidate_windows(docs: pd.DataFrame, phrases: pd.DataFrame) -> pd.DataFrame:
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of a batch, compressed by block, as texts are moved twice."""
+    pack = zstandard.ZstdCompressor(level=3)
+    for batch in batches:
+        by_block: dict[int, list[tuple[int, str]]] = {}
+        for block, doc, text in zip(*(c.to_pylist() for c in batch.columns)):
+            by_block.setdefault(block, []).append((doc, text))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(by_block, pa.int64()), pa.array([pack.compress(pickle.dumps(rows)) for rows in by_block.values()], pa.binary())], ["block", "packed"]
+        )
+
+
+def _unpacked(packs: pd.DataFrame) -> pd.DataFrame:
+    unpack = zstandard.ZstdDecompressor()
+    return pd.DataFrame([row for pack in packs["packed"] for row in pickle.loads(unpack.decompress(pack))], columns=["doc_id", "text"], dtype=object)
+
+
+def _candidate_windows(packs: pd.DataFrame, phrases: pd.DataFrame) -> pd.DataFrame:
     """Windows of a block whose anchors are recurring phrases, found by the block's automaton."""
-    if docs.empty or phrases.empty:
+    if packs.empty or phrases.empty:
         return pd.DataFrame({"block": [], "item": [], "places": []}, dtype="int64")
+    docs = _unpacked(packs)
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     for phrase in phrases["item"]:
         automaton.add_word(f" {phrase} ")
@@ -103,11 +122,12 @@ def _candidate_windows(docs: pd.DataFrame, phrases: pd.DataFrame) -> pd.DataFram
         starts, anchors = _anchored(part)
         found.append(part.rolling(WINDOW)[starts[hit[anchors]]])
     windows, places = np.unique(np.concatenate(found), return_counts=True)
-    return pd.DataFrame({"block": docs["block"].iloc[0], "item": windows.view(np.int64), "places": places})
+    return pd.DataFrame({"block": packs["block"].iloc[0], "item": windows.view(np.int64), "places": places})
 
 
-def _without(docs: pd.DataFrame, windows: pd.DataFrame) -> pd.DataFrame:
+def _without(packs: pd.DataFrame, windows: pd.DataFrame) -> pd.DataFrame:
     """The words of each document that no recurring window covers."""
+    docs = _unpacked(packs)
     recurring = windows["item"].to_numpy(np.int64).view(np.uint64)
     texts, out = docs["text"].tolist(), []
     for part in texthash.words(texts):
@@ -121,11 +141,12 @@ def _without(docs: pd.DataFrame, windows: pd.DataFrame) -> pd.DataFrame:
             words, gone = _words(texts[part.first + i]), covered[part.bounds[i] : part.bounds[i + 1]]
             out.append((len(words), int(gone.sum()), " ".join(w for w, g in zip(words, gone) if not g)))
     result = pd.DataFrame(out, columns=["n_words", "n_removed", "kept_text"])
-    return pd.concat([docs[["doc_id"]].reset_index(drop=True), result], axis=1)
+    result.insert(0, "doc_id", docs["doc_id"].astype("Int64"))
+    return result
 
 
-def _digested(docs: pd.DataFrame, windows: pd.DataFrame) -> pd.DataFrame:
-    result = _without(docs, windows)
+def _digested(packs: pd.DataFrame, windows: pd.DataFrame) -> pd.DataFrame:
+    result = _without(packs, windows)
     result["kept_sha256"] = [hashlib.sha256(t.encode("utf-8", "surrogatepass")).hexdigest() for t in result.pop("kept_text")]
     return result
 
@@ -134,7 +155,7 @@ def _removed(docs: DataFrame, finish, schema: str) -> DataFrame:
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = size // BLOCK_CHARS + 1
     dealt = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), F.col("doc_id").cast("long"), "text")
-    by_block = dealt.groupBy("block")
+    by_block = dealt.mapInArrow(_packed, "block long, packed binary").groupBy("block")
     phrases = _recurring(dealt.select("block", "text").mapInArrow(_anchor_phrases, "block long, item string, places long"))
     windows = _recurring(by_block.cogroup(phrases.groupBy("block")).applyInPandas(_candidate_windows, "block long, item long, places long"))
     return by_block.cogroup(windows.groupBy("block")).applyInPandas(finish, schema)
