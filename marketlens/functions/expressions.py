@@ -93,8 +93,9 @@ def exact_ratio(num: ColumnOrName, den: ColumnOrName, scale: int = 2, precision:
 
 def trunc_mean(total: ColumnOrName, count: ColumnOrName) -> Column:
     """Integer mean truncated toward zero, like an integer AVG in SQL: -1 and -2 give -1."""
-    t, n = _col(total), _col(count)
-    return F.when(n > 0, (t.cast("decimal(38,0)") / n.cast("decimal(38,0)")).cast("long")).cast("int")
+    t, n = _col(total).cast("long"), _col(count).cast("long")
+    whole = (t - t % n).cast("decimal(20,0)")  # a multiple of the count, so the quotient is exact
+    return F.when(n > 0, (whole / n.cast("decimal(18,0)")).cast("int"))
 
 
 def band(c: ColumnOrName, bands: list[tuple[Column, str]], otherwise: str) -> Column:

@@ -63,7 +63,7 @@ def rfm_kmeans_clusters(metrics: DataFrame, k: int = 5, max_iter: int = 40) -> D
     dist = F.sqrt(F.aggregate(
         F.zip_with("_zs", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x
     ))
-    size = F.count(F.lit(1)).over(Window.partitionBy("cluster"))
+    sizes = model.transform(data).groupBy(F.col("cluster").cast("int").alias("cluster")).agg(F.count(F.lit(1)).alias("cluster_size"))
     return (
         scored.join(F.broadcast(centre_table), "cluster")
         .select(
@@ -74,7 +74,8 @@ def rfm_kmeans_clusters(metrics: DataFrame, k: int = 5, max_iter: int = 40) -> D
             F.col("cluster").cast("int").alias("cluster"),
             dist.alias("distance_to_centre"),
         )
-        .withColumn("cluster_size", size)
+        .join(F.broadcast(sizes), "cluster")
+        .select("customer_unique_id", "recency", "frequency", "monetary", "cluster", "distance_to_centre", "cluster_size")
     )
 
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import new_run_dir
+
 
 def tile_of_rank(rank: Column, total: Column, n: int) -> Column:
     """The ``ntile(n)`` of 1-based ``rank`` among ``total`` rows."""
@@ -29,8 +31,8 @@ def tile_of_rank(rank: Column, total: Column, n: int) -> Column:
 def global_rank(df: DataFrame, order: list[Column], name: str, buckets: int | None = None) -> DataFrame:
     """Append the 1-based position of each row in ``order`` (which must be total).
 
-    ``df`` must be deterministic (stored, or read from files), so the range
-    partitioning assigns every row to the same bucket each time it is computed.
+    Buckets and positions within them are stored once.  Range bounds come from a sample,
+    which could differ if the offsets and the ranks were computed apart.
     The per-bucket offsets are one row per bucket, a size fixed by ``buckets``,
     so broadcasting them is safe.
     """
@@ -40,11 +42,14 @@ def global_rank(df: DataFrame, order: list[Column], name: str, buckets: int | No
     buckets = max(1, buckets)
     ranged = df.repartitionByRange(buckets, *order).withColumn("_bucket", F.spark_partition_id())
     local = Window.partitionBy("_bucket").orderBy(*order)
+    path = new_run_dir(spark, "ranks")
+    ranged.withColumn("_local", F.row_number().over(local)).write.parquet(path)
+    ranged = spark.read.parquet(path)
     sizes = ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     return (
-        ranged.withColumn("_local", F.row_number().over(local))
+        ranged
         .join(F.broadcast(offsets), "_bucket")
         .withColumn(name, F.col("_local") + F.col("_offset"))
         .drop("_bucket", "_local", "_offset")

@@ -7,7 +7,6 @@ caller decides whether to collect, show or write it.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,33 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.operators import quality, reports
 from marketlens.plans.warehouse import Warehouse, store
 from marketlens.schemas import GOLD_VIEWS, RAW_TABLES, SILVER_TABLES
+from marketlens.sources import files
 from marketlens.sources.tables import read_raw, table_path
 
 _CACHE: dict[tuple, Warehouse] = {}
 _LOCK = threading.Lock()
 
 
-def _fingerprint(root: str) -> tuple:
-    """File sizes and modification times of the raw exports, when they are local."""
-    parts = []
-    for name in RAW_TABLES:
-        path = table_path(root, name)
-        if "://" in path and not path.startswith("file:"):
-            return ()
-        path = path.removeprefix("file:")
-        if os.path.isdir(path):
-            for entry in sorted(os.scandir(path), key=lambda e: e.name):
-                st = entry.stat()
-                parts.append((entry.path, st.st_size, st.st_mtime_ns))
-        elif os.path.exists(path):
-            st = os.stat(path)
-            parts.append((path, st.st_size, st.st_mtime_ns))
-    return tuple(parts)
+def _fingerprint(spark: SparkSession, root: str) -> tuple:
+    """Names, sizes and modification times of the files of the raw exports, on any file system."""
+    return tuple((name, *files.states(spark, table_path(spark, root, name))) for name in RAW_TABLES)
 
 
 def warehouse(spark: SparkSession, root: str) -> Warehouse:
     """The warehouse over ``root`` for this session, reused while the files are unchanged."""
-    key = (id(spark), spark.sparkContext.applicationId, root, _fingerprint(root))
+    key = (id(spark), spark.sparkContext.applicationId, root, _fingerprint(spark, root))
     with _LOCK:
         wh = _CACHE.get(key)
         if wh is None:

@@ -29,12 +29,12 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 def create_text(spark: SparkSession, path: str, content: str) -> bool:
     """Create ``path`` holding ``content``; False if it already exists (never overwrites)."""
     fs, p = _path(spark, path)
-    if fs.exists(p):
-        return False
     try:
         out = fs.create(p, False)
     except Exception:
-        return False
+        if fs.exists(p):
+            return False
+        raise
     try:
         out.write(bytearray(content.encode("utf-8")))
     finally:
@@ -59,6 +59,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def states(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and modification time of a file, or of the files in a folder; empty if there is none."""
+    fs, p = _path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted((str(s.getPath().getName()), int(s.getLen()), int(s.getModificationTime())) for s in fs.listStatus(p))
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _path(spark, path)
     if not fs.exists(p):

@@ -10,7 +10,6 @@ from decimal import Decimal
 import duckdb
 
 from marketlens.schemas import RAW_TABLES
-from marketlens.sources.tables import table_path
 
 
 def _norm(v):
@@ -34,7 +33,7 @@ def _norm(v):
 def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for name in RAW_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(root, name)}')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     rel = con.sql(sql)
     cols = list(rel.columns)
     rows = rel.fetchall()
