@@ -128,22 +128,55 @@ def _matrix(column: pd.Series) -> np.ndarray:
 
 def _build(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values("rep")
-    graph = (rows["rep"].to_numpy(), SmallWorld(_matrix(rows["vector"])))
+    graph = (rows["rep"].to_numpy(), rows["copies"].to_numpy(), SmallWorld(_matrix(rows["vector"])))
     return pd.DataFrame({"kind": [rows["kind"].iloc[0]], "shard": [rows["home"].iloc[0]], "graph": [pickle.dumps(graph)]})
 
 
-def _links(graphs: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-    out: list[tuple[int, int]] = []
-    if len(graphs) and len(rows):
-        ids, graph = pickle.loads(graphs["graph"].iloc[0])
-        rows = rows.sort_values("rep")
-        queries = _matrix(rows["vector"])
-        slack = 1e-9  # the last digit of a product may differ between layouts; the exact check follows
-        width = audited_width(graph, queries, LEAST_COSINE - slack)
-        for key, query in zip(rows["rep"].to_numpy(), queries):
-            near = [i for i in graph.similar(query, LEAST_COSINE - slack, width) if ids[i] != key]
-            out += [(min(key, ids[i]), max(key, ids[i])) for i in near if float(np.dot(query, graph.vectors[i])) >= LEAST_COSINE]
-    return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+def _found(queries: np.ndarray, graph: SmallWorld) -> np.ndarray:
+    """For each query, which vectors of the graph the search finds and the exact check confirms."""
+    slack = 1e-9  # the last digit of a product may differ between layouts; the exact check follows
+    width = audited_width(graph, queries, LEAST_COSINE - slack)
+    found = np.zeros((len(queries), len(graph.vectors)), bool)
+    for row, query in zip(found, queries):
+        row[[i for i in graph.similar(query, LEAST_COSINE - slack, width) if float(np.dot(query, graph.vectors[i])) >= LEAST_COSINE]] = True
+    return found
+
+
+def _heads(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first row that each row and each column is joined to, or -1 where nothing is linked."""
+    rows, columns = np.full(linked.shape[0], -1), np.full(linked.shape[1], -1)
+    for first in np.flatnonzero(linked.any(1)):
+        new = np.array([first]) if rows[first] < 0 else np.array([], int)
+        while len(new):
+            rows[new] = first
+            reached = np.flatnonzero(linked[new].any(0) & (columns < 0))
+            columns[reached] = first
+            new = np.flatnonzero(linked[:, reached].any(1) & (rows < 0))
+    return rows, columns
+
+
+def _joined(key: tuple, graphs: pd.DataFrame) -> pd.DataFrame:
+    """Links within one shard or between two, searched from both sides.
+
+    Each linked vector leaves the task once, with one vector of its group and the number of
+    its links, so a large group of like vectors gives no more rows than it has members.
+    """
+    _, low, high = key
+    sides = [pickle.loads(graph) for graph in graphs.sort_values("shard")["graph"]]
+    if low != high and len(sides) < 2:  # the other shard is empty
+        return pd.DataFrame({"rep": [], "head": [], "others": []}, dtype="int64")
+    (ids, copies, graph), (other_ids, other_copies, other) = sides[0], sides[-1]
+    linked = _found(graph.vectors, other)
+    linked |= (linked if low == high else _found(other.vectors, graph)).T.copy()
+    if low == high:
+        np.fill_diagonal(linked, True)
+        rows, _ = _heads(linked)
+        parts = [(ids, ids[rows], linked @ copies - copies)]
+    else:
+        rows, columns = _heads(linked)
+        parts = [(ids, ids[rows], linked @ other_copies), (other_ids, ids[columns], copies @ linked)]
+    found = pd.concat([pd.DataFrame(dict(zip(("rep", "head", "others"), part))) for part in parts])
+    return found[found["others"] > 0]
 
 
 def vector_duplicates(vectors: DataFrame, vector: str = "embedding") -> DataFrame:
@@ -168,14 +201,13 @@ def vector_duplicates(vectors: DataFrame, vector: str = "embedding") -> DataFram
     placed = store(classes.join(shards, "kind").withColumn("home", F.expr("int(pmod(xxhash64(rep), shards))")), "vector_classes")
     graphs = placed.groupBy("kind", "home").applyInPandas(_build, "kind string, shard int, graph binary")
 
-    by_query = graphs.join(shards, "kind").withColumn("home", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    by_shard = placed.select("kind", "home", "rep", "vector", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
-    links = store(
-        by_query.groupBy("kind", "shard", "home").cogroup(by_shard.groupBy("kind", "shard", "home")).applyInPandas(_links, "a long, b long").distinct(), "vector_links"
+    pairs = graphs.join(shards, "kind").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    found = store(
+        pairs.groupBy("kind", F.least("shard", "other").alias("low"), F.greatest("shard", "other").alias("high"))
+        .applyInPandas(_joined, "rep long, head long, others long"), "vector_links",
     )
-    copies = placed.select(F.col("rep").alias("b"), "copies")
-    near = links.union(links.select("b", "a")).join(copies, "b").groupBy(F.col("a").alias("rep")).agg(F.sum("copies").alias("others"))
-    groups = connected_components(links).withColumnRenamed("id", "rep")
+    near = found.groupBy("rep").agg(F.sum("others").alias("others"))
+    groups = connected_components(found.select(F.col("rep").alias("a"), F.col("head").alias("b"))).withColumnRenamed("id", "rep")
     by_class = placed.select("kind", "same", "rep", "copies").join(near, "rep", "left").join(groups, "rep", "left").select(
         "kind", "same", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "rep").alias("component_id")
     )

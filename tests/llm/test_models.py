@@ -28,7 +28,9 @@ def test_tokens_equal_the_tokenizer_library(spark):
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
-def test_vector_groups_match_brute_force(spark):
+@pytest.mark.parametrize("shard", [4_000, 40])
+def test_vector_groups_match_brute_force(spark, monkeypatch, shard):
+    monkeypatch.setattr(vector_duplicates, "SHARD", shard)
     pick = np.random.default_rng(1)
     centres = pick.normal(size=(30, 16))
     vectors = [(centres[i % 30] + pick.normal(size=16) * 0.05).tolist() for i in range(400)]
@@ -45,6 +47,7 @@ def test_vector_groups_match_brute_force(spark):
     found, true = sum(r.n_links for r in got.values()), sum(map(len, links.values()))
     assert len(got) == len(rows) and 0.99 * true <= found <= true and true > 1000
     assert all(got[i].n_links == 0 and got[i].kept for i, near in links.items() if not near)
+    assert all(got[i].component_id == got[j].component_id for i, near in links.items() for j in near)
 
 
 def test_quality_scores_on_held_out_rows(spark):
