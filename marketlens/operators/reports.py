@@ -877,3 +877,31 @@ def freight_share_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFr
         exact_ratio("freight", "revenue", factor=100).alias("freight_share_percentage"),
         exact_ratio("_free", "lines", factor=100).alias("zero_freight_percentage"),
     )
+
+
+def price_band_performance(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """How products sell in each price band of each category.
+
+    Per (category, price band of the line): lines, different orders, item revenue, freight as
+    a percentage of revenue (2 dp, NULL when revenue is 0) and the mean review score of the
+    reviewed lines (2 dp, NULL when there are none; a score of 0 means no review).  A product
+    missing from the product dimension is a NULL category.
+    """
+    score = F.when(F.col("avg_review_score") > 0, F.col("avg_review_score").cast("decimal(10,4)"))
+    per = (
+        fact.select("order_id", "product_id", "item_price", "freight_value", score.alias("score"))
+        .join(dim_product.select("product_id", "product_category"), "product_id", "left")
+        .groupBy("product_category", price_band(F.col("item_price")).alias("price_range"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_distinct("order_id").alias("orders"),
+            F.sum("item_price").cast("decimal(20,2)").alias("revenue"),
+            F.sum("freight_value").cast("decimal(20,2)").alias("_freight"),
+            F.avg("score").cast("decimal(4,2)").alias("mean_review_score"),
+        )
+    )
+    return per.select(
+        "product_category", "price_range", "lines", "orders", "revenue",
+        exact_ratio("_freight", "revenue", factor=100).alias("freight_share_percentage"),
+        "mean_review_score",
+    )

@@ -244,6 +244,11 @@ def freight_share_by_category(spark: SparkSession, root: str) -> DataFrame:
     return reports.freight_share_by_category(w.fact_sales, w.dim_product)
 
 
+def price_band_performance(spark: SparkSession, root: str) -> DataFrame:
+    w = warehouse(spark, root)
+    return reports.price_band_performance(w.fact_sales, w.dim_product)
+
+
 def segment_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.segment_summary(warehouse(spark, root).value_segments)
 

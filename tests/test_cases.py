@@ -252,6 +252,20 @@ def test_price_bands(spark):
     assert got == {"Below 50": 1, "50-100": 2, "100-500": 2, "Above 500": 2}
 
 
+def test_price_bands_show_how_products_sell(spark):
+    fact = spark.createDataFrame(
+        [("o1", "p1", D("10.00"), D("5.00"), 4.0), ("o1", "p1", D("30.00"), D("5.00"), 5.0), ("o2", "p1", D("20.00"), D("5.00"), 0.0),
+         ("o3", "p1", D("600.00"), D("0.00"), 0.0), ("o3", "ghost", D("0.00"), D("7.00"), 1.0)],
+        "order_id string, product_id string, item_price decimal(10,2), freight_value decimal(10,2), avg_review_score double")
+    dim = spark.createDataFrame([("p1", "cat")], "product_id string, product_category string")
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in reports.price_band_performance(fact, dim).collect()}
+    assert got == {
+        ("cat", "Below 50"): (3, 2, D("60.00"), D("25.00"), D("4.50")),
+        ("cat", "Above 500"): (1, 1, D("600.00"), D("0.00"), None),
+        (None, "Below 50"): (1, 1, D("0.00"), None, D("1.00")),
+    }
+
+
 def test_revenue_share_does_not_overflow(spark):
     fact = spark.createDataFrame([("p1", D("99999999.99")), ("p1", D("99999999.99")), ("ghost", D("0.02"))],
                                  "product_id string, item_price decimal(10,2)")
