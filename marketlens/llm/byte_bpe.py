@@ -1,155 +1,143 @@
-"""Byte-level BPE encoding and decoding with Spark higher-order functions.
+"""Byte-level BPE encoding and decoding.
 
-Texts are split by the tokenizer's pattern.  A word is an array of bytes; a fold merges
-the neighbouring pieces of lowest rank until none can be merged.  The most frequent
-distinct words of the corpus are folded once and kept as a literal next to the ranks;
-every other word is folded where it stands, so no token is ever shuffled.
+Texts are split by the tokenizer's pattern.  Each distinct word is an array of bytes, whose
+neighbouring pieces of lowest rank are merged until no pair has a rank.  Words repeat, so a
+Python worker keeps what it has encoded and looks it up the next time.  Decoding
+concatenates the bytes of the tokens.
 
-Bytes are held as characters below 256, which strings, maps and JSON can carry.
+The rank table travels with the tasks; nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import base64
-import json
+import hashlib
 import os
-import zlib
-
+import re
+from collections.abc import Iterator
+from functools import lru_cache
+from heapq import heapify, heappop, heappush
+
+import numpy as np
+import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Pieces of text that are encoded on their own.  White space is Unicode's, as in the tokenizer.
 SPLIT = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
-    r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+"
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Distinct words that are encoded once and looked up.
-FREQUENT_WORDS = 100_000
-#: Maps are searched from end to end, so entries are spread over this many small ones.
-_BUCKETS = 1 << 14
+#: Encoded stretches of text that a worker keeps at most (about 130 bytes each).
+KEPT = 1_000_000
+
+_WORDS = regex.compile(SPLIT)
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: White space and what follows it.  No piece reaches across the start of white space.
+_STRETCHES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ranks from a file with one base64 token and its rank a line."""
     with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
-
+        return _parsed(lines.read())
 
-def _literal(value: object, kind: str) -> Column:
-    """A large constant; the optimiser parses it once per query."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
 
+def _parsed(table: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in table.splitlines() if line.strip())}
 
-class _Table:
-    """A constant map from strings, looked up in one of many small maps."""
 
-    def __init__(self, maps: Column) -> None:
-        self.maps = maps
+class ByteBpe(dict):
+    """Encoder and decoder for one rank table; as a dictionary, it holds the ids of stretches already met."""
 
-    @classmethod
-    def of(cls, entries: dict[str, object], kind: str) -> _Table:
-        buckets: list[dict[str, object]] = [{} for _ in range(_BUCKETS)]
-        for key, value in entries.items():
-            buckets[zlib.crc32(key.encode()) % _BUCKETS][key] = value
-        return cls(_literal(buckets, f"array<map<string,{kind}>>"))
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        super().__init__()
+        self.ranks = ranks
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.codes = {rank: rank.to_bytes(4, "little") for rank in self.tokens}
+
+    def __missing__(self, stretch: str) -> bytes:
+        words = _WORDS.findall(stretch)
+        if len(words) > 1:
+            found = b"".join(map(self.__getitem__, words))
+        else:
+            found = b"".join(map(self.codes.__getitem__, self.merged(stretch.encode())))
+        if len(self) >= KEPT:
+            self.clear()
+        if len(stretch) <= 64:
+            self[stretch] = found
+        return found
+
+    def merged(self, word: bytes) -> list[int]:
+        """Ids of one word: the pair of lowest rank is merged first, the leftmost of equal ones."""
+        if word in self.ranks:
+            return [self.ranks[word]]
+        rank_of, size = self.ranks.get, len(word)
+        ends, before = list(range(1, size + 1)), list(range(-1, size))  # of the piece that starts at a place
+        pairs = [(rank, i, i + 2) for i in range(size - 1) if (rank := rank_of(word[i : i + 2])) is not None]
+        heapify(pairs)
+        while pairs:
+            _, start, end = heappop(pairs)
+            middle = ends[start]
+            if not 0 < middle < end or ends[middle] != end:  # one of the two has been merged since
+                continue
+            ends[start], ends[middle], before[end] = end, 0, start
+            if end < size and (rank := rank_of(word[start : ends[end]])) is not None:
+                heappush(pairs, (rank, start, ends[end]))
+            if start and (rank := rank_of(word[before[start] : end])) is not None:
+                heappush(pairs, (rank, before[start], end))
+        ids, start = [], 0
+        while start < size:
+            ids.append(self.ranks[word[start : ends[start]]])
+            start = ends[start]
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        """Token ids as little-endian unsigned 32-bit integers; a missing text has none."""
+        return b"".join(map(self.__getitem__, _STRETCHES.findall(text or "")))
+
+    def decode(self, ids: list[int]) -> bytes:
+        """The bytes of the tokens, concatenated."""
+        return b"".join(map(self.tokens.__getitem__, ids))
+
+
+@lru_cache(maxsize=1)
+def _coder(table: bytes) -> ByteBpe:
+    """One coder per Python worker, so that later tasks find its words."""
+    return ByteBpe(_parsed(table))
+
+
+def _table(path: str) -> bytes:
+    with open(path, "rb") as lines:
+        return lines.read()
 
-    def get(self, key: Column) -> Column:
-        return F.try_element_at(F.get(self.maps, (F.crc32(key) % _BUCKETS).cast("int")), key)
 
+def token_ids(text: Column, ranks_path: str) -> Column:
+    """Token ids of a text as an array of integers; a missing text has none."""
+    table = _table(ranks_path)
 
-def _let(value: Column, use) -> Column:
-    """``use(value)`` with the value computed once."""
-    return F.get(F.transform(F.array(value), lambda x: use(x)), F.lit(0))
+    def encoded(texts: pa.Array) -> pa.Array:
+        rows = [_coder(table).encode(text) for text in texts.to_pylist()]
+        ends = np.cumsum([0] + [len(row) // 4 for row in rows], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), "<i4")))
 
+    return F.arrow_udf(encoded, "array<int>")(text)
 
-def _as_bytes(word: Column) -> Column:
-    return F.decode(F.encode(word, "utf-8"), "iso-8859-1")
 
+def token_bytes(ids: Column, ranks_path: str) -> Column:
+    """The text of token ids as binary; missing ids give a missing text."""
+    table = _table(ranks_path)
 
-class ByteBpe:
-    """Encoder and decoder for one rank table."""
+    def decoded(rows: pa.Array) -> pa.Array:
+        return pa.array([None if row is None else _coder(table).decode(row) for row in rows.to_pylist()], pa.binary())
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        self._ranks = _Table.of({token.decode("latin-1"): rank for token, rank in ranks.items()}, "int")
-        tokens = [""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            tokens[rank] = token.hex()
-        self._tokens = _literal(tokens, "array<string>")
-        self._words: _Table | None = None
-
-    def learn_frequent(self, docs: DataFrame) -> ByteBpe:
-        """Encode the most frequent distinct words of the documents once, for faster look-up.
-
-        This never changes a result.  At most ``FREQUENT_WORDS`` words come to the driver.
-        """
-        counts = docs.select(F.explode(F.regexp_extract_all("text", F.lit(SPLIT), F.lit(0))).alias("word")).groupBy("word").count()
-        top = counts.where(F.length("word") <= 64).orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS)
-        ids = _let(self._ranks.maps, lambda maps: _folded(_as_bytes(F.col("word")), _Table(maps)))
-        rows = top.repartition("word").select("word", ids.alias("ids")).toLocalIterator()
-        self._words = _Table.of({row["word"]: row["ids"] for row in rows}, "array<int>")
-        return self
-
-    def encode(self, text: Column) -> Column:
-        """Token ids of a text as an array of integers; a missing text has none."""
-        words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SPLIT), F.lit(0))
-
-        def encoded(ranks: _Table, known: _Table | None) -> Column:
-            fold = lambda word: _folded(_as_bytes(word), ranks)
-            return F.flatten(F.transform(words, (lambda word: F.coalesce(known.get(word), fold(word))) if known else fold))
-
-        # Each constant is named once, however often the fold uses it.
-        if self._words is None:
-            return _let(self._ranks.maps, lambda ranks: encoded(_Table(ranks), None))
-        return _let(self._ranks.maps, lambda ranks: _let(self._words.maps, lambda known: encoded(_Table(ranks), _Table(known))))
-
-    def decode(self, ids: Column) -> Column:
-        """The bytes of the tokens, concatenated, as binary."""
-        return F.unhex(F.array_join(_let(self._tokens, lambda tokens: F.transform(ids, lambda i: F.get(tokens, i))), ""))
-
-
-def _merged(state: Column, ranks: _Table) -> Column:
-    """One merge of the pair of lowest rank, leftmost first, or the same state if no pair has a rank."""
-    parts, pairs = state["parts"], state["pairs"]
-    none = F.array().cast("array<int>")
-
-    def at(i: Column) -> Column:
-        return _let(F.concat(F.get(parts, i - 1), F.get(parts, i)), lambda new: F.struct(
-            F.concat(F.slice(parts, F.lit(1), i - 1), F.array(new), F.slice(parts, i + 2, F.size(parts))).alias("parts"),
-            F.concat(
-                F.slice(pairs, F.lit(1), F.greatest(i - 2, F.lit(0))),
-                F.when(i > 1, F.array(ranks.get(F.concat(F.get(parts, i - 2), new)))).otherwise(none),
-                F.when(i + 1 < F.size(parts), F.array(ranks.get(F.concat(new, F.get(parts, i + 1))))).otherwise(none),
-                F.slice(pairs, i + 2, F.size(pairs)),
-            ).alias("pairs"),
-        ))
-
-    lowest = F.array_min(pairs)
-    return F.when(lowest.isNull(), state).otherwise(_let(F.array_position(pairs, lowest).cast("int"), at))
-
-
-def _folded(word: Column, ranks: _Table) -> Column:
-    """Token ids of one word given as bytes."""
-    letters = F.split(word, "")
-
-    def fold(letters: Column) -> Column:
-        after = F.slice(letters, F.lit(2), F.size(letters))
-        pairs = F.zip_with(F.slice(letters, F.lit(1), F.size(letters) - 1), after, lambda a, b: ranks.get(F.concat(a, b)))
-        start = F.struct(letters.alias("parts"), pairs.alias("pairs"))
-        return F.aggregate(after, start, lambda state, _: _merged(state, ranks), lambda state: F.transform(state["parts"], ranks.get))
-
-    return _let(ranks.get(word), lambda rank: F.when(rank.isNotNull(), F.array(rank)).otherwise(_let(letters, fold)))
-
-
-def little_endian(ids: Column, vocabulary: int) -> Column:
-    """Ids below ``vocabulary`` as consecutive little-endian unsigned 32-bit integers."""
-    codes = _literal([i.to_bytes(4, "little").hex() for i in range(vocabulary)], "array<string>")
-    return F.unhex(F.array_join(_let(codes, lambda codes: F.transform(ids, lambda i: F.get(codes, i))), ""))
+    return F.arrow_udf(decoded, "binary")(ids)
 
 
 def tokenised(docs: DataFrame, ranks_path: str) -> DataFrame:
     """The documents with their token ids in ``ids``; other columns stay (an old ``ids`` is replaced)."""
-    bpe = ByteBpe(read_ranks(ranks_path)).learn_frequent(docs)
-    return docs.withColumn("ids", bpe.encode(F.col("text")))
+    return docs.withColumn("ids", token_ids(F.col("text"), ranks_path))
 
 
 def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -157,12 +145,23 @@ def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     A missing or empty text has no tokens and the digests of nothing.
     """
-    ranks = read_ranks(ranks_path)
-    bpe = ByteBpe(ranks).learn_frequent(docs)
-    return docs.select("doc_id", bpe.encode(F.col("text")).alias("ids")).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(little_endian(F.col("ids"), max(ranks.values()) + 1), 256).alias("ids_sha256"), F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"),
-    )
+    table = _table(ranks_path)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = _coder(table)
+        for batch in batches:
+            rows = []
+            for text in batch.column(1).to_pylist():
+                ids = coder.encode(text)
+                text_again = coder.decode(np.frombuffer(ids, "<u4").tolist())
+                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(text_again).hexdigest()))
+            counts, *digests = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(counts, pa.int64()), *[pa.array(d, pa.string()) for d in digests]],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+            )
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def ranks_file(folder: str | None = None) -> str:

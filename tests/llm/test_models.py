@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 
 import numpy as np
 import pytest
@@ -28,6 +29,25 @@ def test_tokens_equal_the_tokenizer_library(spark):
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_any_mix_of_characters_is_split_and_merged_as_by_the_library():
+    ranks = byte_bpe.read_ranks(byte_bpe.ranks_file())
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    library, coder = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}), byte_bpe.ByteBpe(ranks)
+    pick = random.Random(3)
+    texts = ["".join(pick.choices(" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\u200b1\xb2,.'st\xe9\u65e5\U0001f600_", k=pick.randrange(14))) for _ in range(5_000)]
+    for text in [*texts, "".join(pick.choices("abcdefgh", k=100_000))]:  # the last is one long word
+        assert np.frombuffer(coder.encode(text), "<u4").tolist() == library.encode_ordinary(text)
+
+
+def test_ids_join_the_documents_and_decode_to_their_texts(spark):
+    rows = [(1, "Gr\xf6\xdfe 12", "old"), (2, None, None), (3, "", "x"), (3, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
+    got = byte_bpe.tokenised(docs, byte_bpe.ranks_file())
+    assert got.columns == docs.columns
+    back = got.select("doc_id", byte_bpe.token_bytes(got["ids"], byte_bpe.ranks_file()).alias("again")).collect()
+    assert sorted((r.doc_id, bytes(r.again).decode()) for r in back) == [(1, "Gr\xf6\xdfe 12"), (2, ""), (3, ""), (3, "")]
+
+
 @pytest.mark.parametrize("shard", [4_000, 40])
 def test_vector_groups_match_brute_force(spark, monkeypatch, shard):
     monkeypatch.setattr(vector_duplicates, "SHARD", shard)
