@@ -116,7 +116,7 @@ def test_dim_customer_grain_and_latest(spark):
     assert set(dim) == {("u1", 1), ("u1", 2), (None, 3)}
     assert dim[("u1", 1)].latest_order_status == "Shipped" and dim[("u1", 1)].total_orders_placed == 2
     assert dim[("u1", 1)].customer_city == "beta" and dim[("u1", 1)].customer_state == "AB"
-    assert dim[("u1", 1)].customer_lat == D("-10.00000001") or dim[("u1", 1)].customer_lat == D("-10.00000000")
+    assert dim[("u1", 1)].customer_lat == D("-10.00000001")  # the mean ends in half a unit, rounded away from zero
     assert dim[("u1", 2)].customer_city == "Unknown/Unmapped" and dim[("u1", 2)].customer_lat is None
     assert dim[(None, 3)].total_orders_placed == 0
     latest = {r.customer_unique_id: r for r in w.dim_customer_latest.collect()}
@@ -285,6 +285,117 @@ def test_category_yoy_skips_missing_years(spark):
     assert got["2018"].py_change == "INCREASE" and got["2018"].avg_change == "ABOVE AVG"
 
 
+def days(n):
+    return T0 + dt.timedelta(days=n)
+
+
+def rows_of(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_main_table_merges_units_and_repeats_reviews_and_zips(spark):
+    unit = ("o1", "u1", "p1", "s1", D("10.00"), D("1.00"), T0, days(3), days(5))
+    fact = spark.createDataFrame(
+        [unit, unit, ("o2", *unit[1:])],  # the second order has no review
+        "order_id string, customer_unique_id string, product_id string, seller_id string, item_price decimal(10,2), freight_value decimal(10,2),"
+        " order_purchase_timestamp timestamp_ntz, order_delivered_customer_date timestamp_ntz, order_estimated_delivery_date timestamp_ntz")
+    people = spark.createDataFrame([("u1", "alpha", "SP", 1), ("u1", "beta", "RJ", 2)],
+                                   "customer_unique_id string, customer_city string, customer_state string, customer_zip_code int")
+    segments = spark.createDataFrame([("u1", "loyal")], "customer_unique_id string, customer_segment string")
+    products = spark.createDataFrame([("p1", "cat")], "product_id string, product_category string")
+    reviews = spark.createDataFrame([("o1", "r1", 5, "t", "m"), ("o1", "r1", 5, "t", "m"), ("o1", "r2", 1, "t", "m"), (None, "r3", 1, "t", "m")],
+                                    "order_id string, review_id string, review_score int, review_title string, review_message string")
+    sellers = spark.createDataFrame([("s1", "gamma", "MG", 9)], "seller_id string, seller_city string, seller_state string, seller_zip_code int")
+    got = reports.main_table(fact, people, segments, products, reviews, sellers).collect()
+    assert sorted((r.review_id, r.customer_zip_code) for r in got) == [("r1", 1), ("r1", 2), ("r2", 1), ("r2", 2)]
+    assert {(r.order_id, r.order_month_year, r.actual_delivery_days, r.days_before_or_after_estimate, r.total_customer_transaction_value,
+             r.customer_segment, r.product_category, r.seller_state) for r in got} == {("o1", "2018-01", 3, 2, D("11.00"), "loyal", "cat", "MG")}
+
+
+def test_executive_kpis(spark):
+    fact = spark.createDataFrame([("o1", D("10.00")), ("o1", D("20.00")), ("o2", D("5.01"))], "order_id string, item_price decimal(10,2)")
+    people = spark.createDataFrame([("u1", "a"), ("u1", "b"), ("u2", "a")], "customer_unique_id string, customer_city string")
+    reviews = spark.createDataFrame([("r1", 5), ("r1", 5), ("r2", 4)], "review_id string, review_score int")
+    products = spark.createDataFrame([("p1",), ("p2",), ("p3",)], "product_id string")
+    assert dict(rows_of(reports.executive_kpis(fact, people, reviews, products))) == {
+        "Total Registered Customers": D("2.00"), "Total Transactional Sales": D("35.01"), "Average Item Basket Price": D("11.67"),
+        "Total Reviews Logged": D("2.00"), "Average Customer Rating Score": D("4.67"), "Total Gross Orders Placed": D("2.00"),
+        "Total Unique Products in Catalog": D("3.00"), "Total Unique Buying Hubs (Cities)": D("2.00"),
+    }
+
+
+def test_first_basket_counts_a_person_in_each_of_its_categories(spark):
+    fact = spark.createDataFrame(
+        [("u1", "o1", "p1", D("10.00"), T0), ("u1", "o1", "p2", D("20.00"), T0), ("u1", "o2", "p3", D("70.00"), days(1)),
+         ("u2", "o3", "p1", D("30.01"), T0), (None, "o4", "p1", D("999.00"), T0)],
+        "customer_unique_id string, order_id string, product_id string, item_price decimal(10,2), order_purchase_timestamp timestamp_ntz")
+    products = spark.createDataFrame([("p1", "a"), ("p2", "b"), ("p3", "c")], "product_id string, product_category string")
+    assert [tuple(r) for r in reports.first_basket_ltv(fact, products).collect()] == [("b", 1, D("100.00"), D("2.00")), ("a", 2, D("65.01"), D("1.50"))]
+
+
+def test_seller_scorecard_counts_each_order_once(spark):
+    fact = spark.createDataFrame(
+        [("s1", "o1", D("10.00"), 5.0, days(5), days(3)), ("s1", "o1", D("20.00"), 5.0, days(5), days(3)),
+         ("s1", "o2", D("5.00"), 0.0, days(3) + dt.timedelta(hours=2), days(3)),  # later on the promised day is not late
+         ("s1", "o3", D("1.00"), 2.0, None, days(3))],
+        "seller_id string, order_id string, item_price decimal(10,2), avg_review_score double,"
+        " order_delivered_customer_date timestamp_ntz, order_estimated_delivery_date timestamp_ntz")
+    sellers = spark.createDataFrame([("s1", "RJ"), ("s1", "SP")], "seller_id string, seller_state string")
+    assert rows_of(reports.seller_scorecard(fact, sellers)) == [("s1", "SP", D("36.00"), 4, 3, 3.5, D("50.00"))]
+
+
+def test_cohort_retention_counts_calendar_months(spark):
+    bought = [("u1", dt.datetime(2018, 1, 10)), ("u1", dt.datetime(2018, 1, 20)), ("u1", dt.datetime(2018, 3, 1)),
+              ("u2", dt.datetime(2018, 1, 31)), ("u3", dt.datetime(2018, 3, 5)), (None, dt.datetime(2018, 3, 5))]
+    fact = spark.createDataFrame(bought, "customer_unique_id string, order_purchase_timestamp timestamp_ntz")
+    assert rows_of(reports.cohort_retention(fact)) == [("2018-01", 0, 2, 2), ("2018-01", 2, 1, 2), ("2018-03", 0, 1, 1)]
+
+
+def test_payment_reconciliation_lists_only_differences(spark):
+    orders = spark.createDataFrame([(f"o{i}", "Delivered") for i in range(1, 6)], "order_id string, order_status string")
+    items = spark.createDataFrame([(o, D("10.00"), D("1.00")) for o in ("o1", "o1", "o2", "o5")],
+                                  "order_id string, price decimal(10,2), freight_value decimal(10,2)")
+    paid = spark.createDataFrame([("o1", D("20.00")), ("o1", D("2.00")), ("o2", D("10.00")), ("o3", D("5.00"))],
+                                 "order_id string, payment_value decimal(10,2)")
+    assert rows_of(reports.payment_reconciliation(orders, items, paid)) == [
+        ("o2", "Delivered", D("11.00"), D("10.00"), D("-1.00"), 1, 1),
+        ("o3", "Delivered", D("0.00"), D("5.00"), D("5.00"), 0, 1),
+        ("o5", "Delivered", D("11.00"), D("0.00"), D("-11.00"), 1, 0),
+    ]
+
+
+def test_review_response_times(spark):
+    reviews = spark.createDataFrame([(5, T0, days(2)), (5, T0, days(31)), (5, T0, None), (None, T0, T0)],
+                                    "review_score int, review_creation_date timestamp_ntz, review_answer_timestamp timestamp_ntz")
+    assert rows_of(reports.review_response_times(reviews)) == [
+        (5, 3, D("16.50"), 31, D("50.00")), (None, 1, D("0.00"), 0, D("0.00")),
+    ]
+
+
+def test_state_flows_count_shipments(spark):
+    fact = spark.createDataFrame(
+        [("o1", "s1", "u1", T0, days(4), days(3)), ("o1", "s1", "u1", T0, days(4), days(3)), ("o2", "s1", "u1", T0, days(1), days(3)),
+         ("o3", "ghost", "nobody", T0, days(2), days(3)), ("o4", "s1", "u1", T0, None, days(3))],
+        "order_id string, seller_id string, customer_unique_id string, order_purchase_timestamp timestamp_ntz,"
+        " order_delivered_customer_date timestamp_ntz, order_estimated_delivery_date timestamp_ntz")
+    sellers = spark.createDataFrame([("s1", "SP")], "seller_id string, seller_state string")
+    people = spark.createDataFrame([("u1", "RJ")], "customer_unique_id string, customer_state string")
+    assert rows_of(reports.seller_customer_state_flows(fact, sellers, people)) == [
+        ("SP", "RJ", 2, D("2.50"), D("50.00")), (None, None, 1, D("2.00"), D("0.00")),
+    ]
+
+
+def test_freight_share(spark):
+    fact = spark.createDataFrame(
+        [("p1", D("100.00"), D("10.00"), T0), ("p1", D("100.00"), D("0.00"), T0), ("ghost", D("0.00"), D("5.00"), T0)],
+        "product_id string, item_price decimal(10,2), freight_value decimal(10,2), order_purchase_timestamp timestamp_ntz")
+    products = spark.createDataFrame([("p1", "cat")], "product_id string, product_category string")
+    assert rows_of(reports.freight_share_by_category(fact, products)) == [
+        ("cat", "2018-01", 2, D("200.00"), D("10.00"), D("5.00"), D("50.00")),
+        (None, "2018-01", 1, D("0.00"), D("5.00"), None, D("0.00")),
+    ]
+
+
 # --------------------------------------------------------------- quintiles
 
 
