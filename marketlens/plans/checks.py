@@ -3,6 +3,9 @@
 Each check yields one row ``(check_name, observed, expected, status)``.  A check
 with an expected count passes when the observed count equals it and fails
 otherwise; an informational check only reports its count.
+
+All checks on single rows of a table are counted in one pass over it.  Only
+duplicates, orphans and comparisons between tables need passes of their own.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.functions import starts_with_symbol
 from marketlens.operators import quality
 from marketlens.plans.warehouse import Warehouse
 from marketlens.schemas import GOLD_VIEWS, SILVER_TABLES
@@ -32,106 +36,102 @@ NULLABLE_GOLD_PREFIXES = {
     "dim_review": ("product_id", "product_category_name_english", "order_id"),
     "dim_seller": ("seller_city", "seller_state"),
 }
+FREE_TEXT = ("review_comment_title", "review_comment_message")
 
 
-def _row(name: str, observed: DataFrame | Column, expected: str, source: DataFrame | None = None) -> DataFrame:
-    one = observed if isinstance(observed, DataFrame) else source.agg(observed.alias("observed"))
-    return one.select(
-        F.lit(name).alias("check_name"),
-        F.col("observed").cast("long").alias("observed"),
-        F.lit(expected).alias("expected"),
-    )
+def _stacked(one: DataFrame, checks: list[tuple[str, str, str]]) -> DataFrame:
+    """A row per check ``(name, column, expected)`` from a frame of one row."""
+    items = ", ".join(f"'{name}', CAST(`{column}` AS BIGINT), '{expected}'" for name, column, expected in checks)
+    return one.selectExpr(f"stack({len(checks)}, {items}) AS (check_name, observed, expected)")
 
 
-def _table_checks(df: DataFrame, table: str, columns: list[str], strings: list[str],
-                  nullable: list[str]) -> DataFrame:
-    """Row count, NULLs per column and padded strings per column of one table, in one pass."""
-    checks: list[tuple[str, str, str]] = [(f"row_count:{table}", "count(1)", INFO)]
-    for c in columns:
-        q = "`" + c + "`"
-        checks.append((f"nulls:{table}.{c}", f"count_if({q} IS NULL)", INFO if c in nullable else "0"))
-    for c in strings:
-        q = "`" + c + "`"
-        checks.append((f"leading_space:{table}.{c}", f"count_if(startswith({q}, ' '))", "0"))
-        checks.append((f"trailing_space:{table}.{c}", f"count_if(endswith({q}, ' '))", "0"))
-    one = df.agg(*[F.expr(sql).cast("long").alias(f"_{i}") for i, (_, sql, _) in enumerate(checks)])
-    items = ", ".join(f"'{name}', `_{i}`, '{expected}'" for i, (name, _, expected) in enumerate(checks))
-    return one.selectExpr(f"stack({len(checks)}, {items}) AS (check_name, observed, expected)")
+def _counted(df: DataFrame, checks: list[tuple[str, Column, str]]) -> DataFrame:
+    """Rows where each condition holds, for all checks ``(name, condition, expected)`` in one pass."""
+    one = df.agg(*[F.count_if(condition).alias(f"_{i}") for i, (_, condition, _) in enumerate(checks)])
+    return _stacked(one, [(name, f"_{i}", expected) for i, (name, _, expected) in enumerate(checks)])
 
 
-def _count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("observed"))
+def _outside(column: str, lower: float, upper: float) -> Column:
+    value = F.col(column).cast("double")
+    return (value < lower) | (value > upper)
 
 
-def quality_report(w: Warehouse) -> DataFrame:
-    rows: list[DataFrame] = []
+def _value_checks(table: str) -> list[tuple[str, Column, str]]:
+    """Checks on the values of one silver table or gold view, besides NULLs and padding."""
+    if table == "geolocation":
+        return [
+            ("leading_symbols:silver.geolocation.geolocation_city", starts_with_symbol("geolocation_city"), "0"),
+            ("out_of_range:geolocation_lat", _outside("geolocation_lat", -33.75, 5.27), "0"),
+            ("out_of_range:geolocation_lng", _outside("geolocation_lng", -73.99, -34.79), "0"),
+        ]
+    if table == "order_items":
+        signs = [
+            check for c in ("price", "freight_value")
+            for check in ((f"negative:silver.order_items.{c}", F.col(c) < 0, "0"), (f"zero:silver.order_items.{c}", F.col(c) == 0, INFO))
+        ]
+        return [*signs, ("missing:silver.order_items.shipping_limit_date", F.col("shipping_limit_date").isNull(), "0")]
+    if table == "orders":
+        return [("orders_without_carrier_time", F.col("order_delivered_carrier_date").isNull(), INFO)]
+    if table == "products":
+        return [("products_without_category", F.col("product_category_name").isNull(), "0")]
+    if table == "dim_customer":
+        return [("out_of_range:lifetime_avg_review_score", _outside("lifetime_avg_review_score", 1, 5), "0")]
+    if table == "fact_sales":
+        return [
+            ("out_of_range:avg_review_score", _outside("avg_review_score", 0, 5), "0"),
+            ("delivered_before_purchase", F.col("order_delivered_customer_date") < F.col("order_purchase_timestamp"), "0"),
+        ]
+    return []
 
-    for name, table, keys, expected in (
-        ("duplicate_rows:customers.customer_id", w.customers, ["customer_id"], "0"),
-        ("duplicate_rows:customers.customer_unique_id", w.customers, ["customer_unique_id"], INFO),
-        ("duplicate_rows:order_items.order_id+order_item_id", w.order_items, ["order_id", "order_item_id"], "0"),
-        ("duplicate_rows:sellers.seller_id", w.sellers, ["seller_id"], "0"),
-        ("duplicate_rows:dim_customer.customer_unique_id", w.dim_customer, ["customer_unique_id"], INFO),
-        ("duplicate_rows:dim_review.order_id+product_id", w.dim_review, ["order_id", "product_id"], INFO),
-    ):
-        dup = quality.duplicate_keys(table, keys, name)
-        rows.append(_row(name, dup.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("observed")), expected))
 
+def _table_checks(df: DataFrame, layer: str, table: str, nullable: list[str]) -> DataFrame:
+    """Row count, NULLs per column, padded strings of silver, and the value checks of one table."""
+    checks = [(f"row_count:{layer}.{table}", F.lit(True), INFO)]
+    for field in df.schema.fields:
+        name, column = f"{layer}.{table}.{field.name}", F.col(field.name)
+        if field.name == "dwn_create_date":
+            continue
+        checks.append((f"nulls:{name}", column.isNull(), INFO if field.name in nullable else "0"))
+        if layer == "silver" and isinstance(field.dataType, T.StringType) and field.name not in FREE_TEXT:
+            checks.append((f"leading_space:{name}", column.startswith(" "), "0"))
+            checks.append((f"trailing_space:{name}", column.endswith(" "), "0"))
+    return _counted(df, checks + _value_checks(table))
+
+
+def quality_report(w: Warehouse) -> DataFrame:
+    """All checks over the silver tables and gold views of ``w``."""
+    rows: list[DataFrame] = []
     for t in SILVER_TABLES:
         df = w.silver(t)
-        cols = [c for c in df.columns if c != "dwn_create_date"]
-        strings = [
-            f.name for f in df.schema.fields
-            if isinstance(f.dataType, T.StringType) and f.name not in ("review_comment_title", "review_comment_message")
-        ]
-        rows.append(_table_checks(df, f"silver.{t}", cols, strings,
-                                  [c for c in cols if (t, c) in NULLABLE_SILVER]))
-
+        rows.append(_table_checks(df, "silver", t, [c for c in df.columns if (t, c) in NULLABLE_SILVER]))
     for v in GOLD_VIEWS:
         df = w.gold(v)
-        allowed = [c for c in df.columns if c.startswith(NULLABLE_GOLD_PREFIXES.get(v, ()))]
-        rows.append(_table_checks(df, f"gold.{v}", df.columns, [], allowed))
-
-    rows.append(_row("leading_symbols:silver.geolocation.geolocation_city",
-                     quality.leading_symbol_count(w.geolocation, "geolocation_city", "silver")
-                     .select(F.col("symbol_count").alias("observed")), "0"))
-    for metric, df, col, lo, hi in (
-        ("geolocation_lat", w.geolocation, "geolocation_lat", -33.75, 5.27),
-        ("geolocation_lng", w.geolocation, "geolocation_lng", -73.99, -34.79),
-        ("lifetime_avg_review_score", w.dim_customer, "lifetime_avg_review_score", 1, 5),
-        ("avg_review_score", w.fact_sales, "avg_review_score", 0, 5),
+        rows.append(_table_checks(df, "gold", v, [c for c in df.columns if c.startswith(NULLABLE_GOLD_PREFIXES.get(v, ()))]))
+
+    for name, table, keys, expected in (
+        ("customers.customer_id", w.customers, ["customer_id"], "0"),
+        ("customers.customer_unique_id", w.customers, ["customer_unique_id"], INFO),
+        ("order_items.order_id+order_item_id", w.order_items, ["order_id", "order_item_id"], "0"),
+        ("sellers.seller_id", w.sellers, ["seller_id"], "0"),
+        ("dim_customer.customer_unique_id", w.dim_customer, ["customer_unique_id"], INFO),
+        ("dim_review.order_id+product_id", w.dim_review, ["order_id", "product_id"], INFO),
     ):
-        rows.append(_row(f"out_of_range:{metric}",
-                         quality.range_profile(df, col, metric, lo, hi).select(F.col("out_of_range").alias("observed")),
-                         "0"))
-    signs = quality.sign_profile(w.order_items, ["price", "freight_value"])
-    for c in ("price", "freight_value"):
-        pick = signs.where(F.col("column_name") == c)
-        rows.append(_row(f"negative:silver.order_items.{c}", pick.select(F.col("negative_count").alias("observed")), "0"))
-        rows.append(_row(f"zero:silver.order_items.{c}", pick.select(F.col("zero_count").alias("observed")), INFO))
-    orphans = quality.orphan_keys(w.order_items, w.products, "product_id", "order_items.product_id->products")
-    orphans = orphans.unionByName(
-        quality.orphan_keys(w.fact_sales, w.dim_product, "product_id", "fact_sales.product_id->dim_product")
-    )
-    for name in ("order_items.product_id->products", "fact_sales.product_id->dim_product"):
-        rows.append(_row(f"orphan_rows:{name}",
-                         orphans.where(F.col("check_name") == name).select(F.col("affected_rows").alias("observed")), "0"))
+        repeated = quality.duplicate_keys(table, keys, name).agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("observed"))
+        rows.append(_stacked(repeated, [(f"duplicate_rows:{name}", "observed", expected)]))
+    for name, child, parent in (
+        ("order_items.product_id->products", w.order_items, w.products),
+        ("fact_sales.product_id->dim_product", w.fact_sales, w.dim_product),
+    ):
+        rows.append(_stacked(quality.orphan_keys(child, parent, "product_id", name), [(f"orphan_rows:{name}", "affected_rows", "0")]))
     trace = quality.review_orphan_trace(w.reviews, w.orders, w.order_items)
-    for c in ("no_order_id", "no_items", "no_order"):
-        rows.append(_row(f"review_orphans:{c}", trace.select(F.col(c).alias("observed")), INFO))
-    rows.append(_row("unmapped_customer_zips", _count_rows(quality.geo_coverage_gaps(w.customers, w.geolocation)), INFO))
-    rows.append(_row("order_count_mismatches",
-                     _count_rows(quality.order_count_mismatches(w.dim_customer, w.fact_sales, n=None)), INFO))
-    rows.append(_row("delivered_before_purchase",
-                     quality.timeline_violations(w.fact_sales).select(F.col("violations").alias("observed")), "0"))
-    rows.append(_row("missing:silver.order_items.shipping_limit_date",
-                     quality.date_coverage(w.order_items, "shipping_limit_date").select(F.col("missing").alias("observed")),
-                     "0"))
-    nulls = quality.null_rows(w.orders, w.products)
-    rows.append(_row("orders_without_carrier_time", _count_rows(nulls.where(F.col("source") == "orders")), INFO))
-    rows.append(_row("products_without_category", _count_rows(nulls.where(F.col("source") == "products")), "0"))
-    report = quality.union_all(rows)
-    return report.select(
+    rows.append(_stacked(trace, [(f"review_orphans:{c}", c, INFO) for c in ("no_order_id", "no_items", "no_order")]))
+    for name, found in (
+        ("unmapped_customer_zips", quality.geo_coverage_gaps(w.customers, w.geolocation)),
+        ("order_count_mismatches", quality.order_count_mismatches(w.dim_customer, w.fact_sales, n=None)),
+    ):
+        rows.append(_counted(found, [(name, F.lit(True), INFO)]))
+
+    return quality.union_all(rows).select(
         "check_name",
         "observed",
         "expected",

@@ -44,7 +44,7 @@ class Warehouse:
     @classmethod
     def from_silver(cls, spark: SparkSession, silver: dict[str, DataFrame], loaded_at: dt.datetime | None = None,
                     as_of: dt.datetime = DEFAULT_AS_OF) -> "Warehouse":
-        """A warehouse whose silver tables are already stored (for example by a load job)."""
+        """A warehouse whose silver tables, and any gold views among them, are already stored (for example by a load job)."""
         wh = cls(spark, {}, loaded_at=loaded_at, as_of=as_of)
         for name, df in silver.items():
             wh.__dict__[name] = df
