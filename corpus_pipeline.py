@@ -13,7 +13,7 @@ from marketlens.llm.tables import read, store
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
+    """Drop documents that fail the quality rules, and boilerplate lines from the others."""
     return line_quality.keep_good(docs)
 
 

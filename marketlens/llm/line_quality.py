@@ -14,8 +14,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from marketlens.llm.tables import store
+from marketlens.llm.tables import ROW, keyed, store, with_text
 
 #: A line is boilerplate if more than this share of a host's different texts, and this many, have it.
 MOST_SHARE, MOST_TEXTS = 0.1, 20
@@ -25,7 +26,7 @@ LEAST_WORDS = 50
 
 _SPACE = " \t\n\x0b\x0c\r"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_LINES = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64())]))
+_LINES = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64()), ("at", pa.int32())]))
 
 
 def _repeated(words: list[bytes]) -> int:
@@ -54,50 +55,78 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column("text").to_pylist():
             text = text or ""
             words = text.encode().split()  # bytes are split at ASCII white space alone
-            lines = [line for line in text.split("\n") if line.strip(_SPACE)]
+            places = [(i, line) for i, line in enumerate(text.split("\n")) if line.strip(_SPACE)]
+            lines = [line for _, line in places]
             counts.append((
                 len(words), len(text.translate(spaces)), len(text) - len(text.translate(symbols)),
                 len(lines) - len(set(lines)), _repeated(words),
             ))
             copies.append(_hash(text.encode()))
             split = [line.lower().translate(digits).encode().split() for line in lines]
-            all_lines.append([{"line": _hash(b" ".join(line)), "words": len(line)} for line in split])
+            all_lines.append([{"line": _hash(b" ".join(line)), "words": len(line), "at": i} for (i, _), line in zip(places, split)])
         columns = list(zip(*counts)) if counts else [()] * len(_COUNTS)
         yield pa.RecordBatch.from_arrays(
-            [*[batch.column(c) for c in ("row", "doc_id", "host")], *[pa.array(c, pa.int64()) for c in columns], pa.array(copies, pa.int64()), pa.array(all_lines, _LINES)],
-            names=["row", "doc_id", "host", *_COUNTS, "copy", "lines"],
+            [*[batch.column(c) for c in (ROW, "doc_id", "host")], *[pa.array(c, pa.int64()) for c in columns], pa.array(copies, pa.int64()), pa.array(all_lines, _LINES)],
+            names=[ROW, "doc_id", "host", *_COUNTS, "copy", "lines"],
         )
 
 
-def judged(docs: DataFrame, host: str = "source") -> DataFrame:
-    """One row per document: its counts, ``n_removed`` (words in boilerplate lines), ``base_failed`` and ``kept``.
-
-    Lines are compared in lower case, with single spaces and all digits alike.  A host's
-    documents are counted once per different text, so copies of a document do not turn its
-    lines into boilerplate.  A missing or empty text has no words and fails.  Documents
-    without a host share one.  Repeated rows are judged each.
-    """
-    schema = "row long, doc_id long, host string, " + "".join(f"{c} long, " for c in _COUNTS) + "copy long, lines array<struct<line:long,words:long>>"
+def _decided(docs: DataFrame, host: str) -> DataFrame:
+    """The columns of ``judged`` by row key, with the places of the boilerplate lines in ``dropped``."""
+    schema = f"{ROW} long, doc_id long, host string, " + "".join(f"{c} long, " for c in _COUNTS) + "copy long, lines array<struct<line:long,words:long,at:int>>"
     rows = store(
-        docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), "text")
+        docs.select(ROW, F.col("doc_id").cast("long"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), "text")
         .mapInArrow(_counted, schema), "document_lines",
     )
     # Distinct rows come first, so that a line found everywhere is reduced before it is gathered.
     texts = rows.select("host", "copy").distinct().groupBy("host").agg(F.count("*").alias("texts"))
-    lines = rows.select("row", "host", "copy", F.inline("lines"))
+    lines = rows.select(ROW, "host", "copy", F.inline("lines"))
     frequent = (
         lines.select("host", "line", "copy").distinct().groupBy("host", "line").agg(F.count("*").alias("held"))
         .where(F.col("held") > MOST_TEXTS).join(texts, "host").where(F.col("held") > MOST_SHARE * F.col("texts")).select("host", "line")
     )
-    removed = lines.join(frequent, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_removed"))
+    removed = lines.join(frequent, ["host", "line"]).groupBy(ROW).agg(F.sum("words").alias("n_removed"), F.collect_list("at").alias("dropped"))
     return (
-        rows.select("row", "doc_id", *_COUNTS).join(removed, "row", "left").drop("row").fillna(0, ["n_removed"])
+        rows.select(ROW, "doc_id", *_COUNTS).join(removed, ROW, "left").fillna(0, ["n_removed"])
         .withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
         .withColumn("kept", ~F.col("base_failed") & (F.col("n_words") - F.col("n_removed") >= LEAST_LEFT * F.col("n_words")))
     )
 
 
+def judged(docs: DataFrame, host: str = "source") -> DataFrame:
+    """One row per document: its counts, ``n_removed`` (words in boilerplate lines), ``base_failed`` and ``kept``.
+
+    Lines are compared in lower case, with single spaces and all digits alike.  A host's
+    documents are counted once per different text, so copies of a document do not turn its
+    lines into boilerplate.  A missing or empty text has no words and fails.  Documents
+    without a host share one.  Repeated rows are judged each.
+    """
+    numbered = docs if ROW in docs.columns else docs.withColumn(ROW, F.monotonically_increasing_id())  # read only once
+    return _decided(numbered, host).drop(ROW, "dropped")
+
+
+@F.arrow_udf(StringType())
+def _without(texts: pa.Array, dropped: pa.Array) -> pa.Array:
+    """The texts without the lines at the given places."""
+    out = []
+    for text, places in zip(texts.to_pylist(), dropped.to_pylist()):
+        gone = set(places or ())
+        out.append("\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone) if gone else text)
+    return pa.array(out, pa.string())
+
+
+def cleaned(docs: DataFrame, host: str = "source") -> DataFrame:
+    """All documents without their boilerplate lines, and whether they pass in ``kept``.
+
+    The other lines stay as they are, blank ones too.  A missing text stays missing, an
+    empty one empty; a text of nothing but boilerplate becomes empty.
+    """
+    rows = keyed(docs)
+    decided = _decided(rows, host).select(F.col(ROW).alias("_row"), F.col("dropped").alias("_dropped"), F.col("kept").alias("_kept"))
+    joined = rows.join(decided, rows[ROW] == decided["_row"])
+    return with_text(joined, _without("text", "_dropped")).select(*docs.columns, F.col("_kept").alias("kept"))
+
+
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass, unchanged."""
-    kept = judged(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["_kept"], "left_semi")
+    """The documents that pass, without their boilerplate lines."""
+    return cleaned(docs).where("kept").select(*docs.columns)

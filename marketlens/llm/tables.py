@@ -9,6 +9,8 @@ from marketlens.session import new_run_dir
 
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Column with a key of its own for each row; ids may be missing or repeated.
+ROW = "row_key"
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -27,6 +29,20 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """The rows with the column ``row_key``; rows that have it already stay as they are.
+
+    The keys are written with the rows, because a plan that runs twice may number them differently.
+    """
+    return docs if ROW in docs.columns else store(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed_rows")
+
+
+def with_text(docs: DataFrame, text: Column) -> DataFrame:
+    """The rows with another text, and with its length in ``n_chars`` if they have that column."""
+    docs = docs.withColumn("text", text)
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text as long; a missing text has none."""
     return F.size(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))).cast("long")

@@ -93,6 +93,15 @@ def test_line_rules(spark, docs, texts):
     assert (got[100].n_dup_lines, got[100].n_symbols, got[100].n_removed) == (1, 2, 0)
 
 
+def test_boilerplate_lines_leave_the_texts(spark):
+    menu = "Home | News | Contact page 7"
+    rows = [(i, f"{menu}\n{words(60, i)}\n\n{menu.upper()}\n{words(5, 900 + i)}", "h", 0) for i in range(30)] + [(30, None, "h", 0), (31, "", "h", 0), (32, menu, "h", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")
+    whole = {i: f"{words(60, i)}\n\n{words(5, 900 + i)}" for i in range(30)}
+    assert {r.doc_id: r.text for r in line_quality.cleaned(docs).collect()} == {**whole, 30: None, 31: "", 32: ""}
+    assert {r.doc_id: (r.text, r.n_chars) for r in line_quality.keep_good(docs).collect()} == {i: (t, len(t)) for i, t in whole.items()}
+
+
 def test_secrets(spark):
     # All credentials here are made up for the test.
     pattern = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
