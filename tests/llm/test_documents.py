@@ -102,6 +102,16 @@ def test_boilerplate_lines_leave_the_texts(spark):
     assert {r.doc_id: (r.text, r.n_chars) for r in line_quality.keep_good(docs).collect()} == {i: (t, len(t)) for i, t in whole.items()}
 
 
+def test_boilerplate_is_common_to_unrelated_texts(spark):
+    """A footer on 5% of a large host goes; the lines of many near copies stay."""
+    rows = [(i, words(60, i) + ("\nAll about our shop" if i % 20 == 0 else ""), "h") for i in range(2000)]
+    base = [words(20, 5000 + i) for i in range(20)]
+    rows += [(3000 + i, "\n".join([*base, f"version{i} of this text"]), "h") for i in range(300)]
+    got = {r.doc_id: r for r in line_quality.judged(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(got[i].n_removed == (4 if i % 20 == 0 else 0) for i in range(2000))
+    assert all(got[3000 + i].kept and got[3000 + i].n_removed == 0 for i in range(300))
+
+
 def test_secrets(spark):
     # All credentials here are made up for the test.
     pattern = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
