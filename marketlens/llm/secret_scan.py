@@ -20,8 +20,8 @@ _HEX = r"[0-9a-f]{32,}"
 _RANDOM = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?=[a-z0-9+/_-]*[A-Z])[A-Za-z0-9+/_-]{24,}"
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "owned")
-#: A value held by more owners or repositories than this is a widely copied example.
-MOST_OWNERS, MOST_REPOSITORIES = 2, 20
+#: A value held by more owners than this is a widely copied example.
+MOST_OWNERS = 2
 
 MASK = "[SECRET]"
 
@@ -50,24 +50,23 @@ def _listed(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
 
-def scan(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
+def scan(docs: DataFrame, owner: str = "source") -> DataFrame:
     """One row per document: ``doc_id``, ``found`` (its spans) and how many are live or copied.
 
     ``found`` holds structs of ``start``, ``kind`` (index in ``KINDS``), ``end``, ``value``
     (a hash) and ``live``.  Pattern matches always stay; random-looking strings are kept
-    only outside of them and only if live.  A missing text is empty, a missing owner
-    or repository is not counted as one.
+    only outside of them and only if live.  Each different text counts for one owner, so
+    copies of a document do not turn its secrets into examples.  A missing text is empty,
+    a missing owner is not counted as one.
     """
     scanned = store(docs.select(
         F.monotonically_increasing_id().alias("row"), F.col("doc_id"), F.col(owner).cast("string").alias("owner"),
-        F.col(repository).cast("string").alias("repository"), _candidates(F.coalesce("text", F.lit(""))).alias("found"),
+        F.xxhash64("text").alias("copy"), _candidates(F.coalesce("text", F.lit(""))).alias("found"),
     ), "secret_candidates")
-    each = scanned.select("row", "owner", "repository", F.explode("found").alias("span")).withColumn("value", F.col("span.value"))
-    # Two steps of distinct rows, so that a value copied everywhere is reduced before it is gathered.
-    count = lambda column: each.groupBy("value", column).agg(F.lit(1).alias("one")).groupBy("value").agg(F.count(column).alias(f"{column}s"))
-    live = count("owner").join(count("repository"), "value").select(
-        "value", ((F.col("owners") <= MOST_OWNERS) & (F.col("repositorys") <= MOST_REPOSITORIES)).alias("live")
-    )
+    each = scanned.select("row", "owner", "copy", F.explode("found").alias("span")).withColumn("value", F.col("span.value"))
+    # Distinct rows come first, so that a value copied everywhere is reduced before it is gathered.
+    owners = each.groupBy("value", "copy").agg(F.min("owner").alias("owner")).groupBy("value", "owner").agg(F.lit(1).alias("one"))
+    live = owners.groupBy("value").agg((F.count("owner") <= MOST_OWNERS).alias("live"))
     judged = each.select("row", "value", "span").join(live, "value").groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct("span.start", "span.kind", "span.end", "span.value", "live"))).alias("judged")
     )

@@ -118,7 +118,7 @@ def test_secrets(spark):
     owned, copied = "Zx9" + "aB3d" * 6, "Qw7" + "eR5t" * 6
     texts = [
         'é TOKEN = "abcdefgh12" password: short token=secret :abcdefghij', "AKIAABCDEFGHIJKL34 AKIA12", "0123456789abcdef" * 2 + "AKIA" + "A" * 20,
-        f"see {owned} here", *[f"copy {copied}"] * 4, None, "",
+        f"see {owned} here", *[f"copy {copied} {'again ' * i}" for i in range(4)], None, "",
     ]
     rows = spark.createDataFrame([(i, t, f"owner{i}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
     got = {r.doc_id: r for r in secret_scan.secret_report(rows).collect()}
@@ -133,6 +133,15 @@ def test_secrets(spark):
     assert masked[3] == "see [SECRET] here" and masked[4] == texts[4] and masked[8] is None
 
 
+def test_secrets_of_one_owner_stay_live(spark):
+    # All credentials here are made up for the test.
+    one, mirrored = "Zx9" + "aB3d" * 6, "Qw7" + "eR5t" * 6
+    rows = [(i, f"page {i} {one}", "a") for i in range(30)] + [(100 + i, f"see {mirrored}", f"s{i}") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {(r.n_live, r.n_copied) for r in secret_scan.secret_report(docs).collect()} == {(1, 0)}
+    assert {r.text for r in secret_scan.mask_secrets(docs).collect()} == {f"page {i} [SECRET]" for i in range(30)} | {"see [SECRET]"}
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # All numbers here are made up for the test.
     text = "card 4111 1111 1111 1111 and 4111111111111112, born 1999-12-31 or 2000-02-29 not 2001-02-30, +1 (212) 555-0147, a.b@mail.example, 10.0.0.255"
