@@ -17,7 +17,7 @@ _ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
 _ACCESS = r"AKIA[A-Z0-9]{12,}"
 _HEX = r"[0-9a-f]{32,}"
 #: Other candidates: 24 or more characters that mix digits, small and capital letters.
-_RANDOM = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?=[a-z0-9+/_-]*[A-Z])[A-Za-z0-9+/_-]{24,}"
+_RANDOM = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?=[a-z0-9+/_-]*[A-Z])[A-Za-z0-9+/_-]{24,}"
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "owned")
 #: A value held by more owners than this is a widely copied example.

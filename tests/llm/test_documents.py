@@ -142,6 +142,13 @@ def test_secrets_of_one_owner_stay_live(spark):
     assert {r.text for r in secret_scan.mask_secrets(docs).collect()} == {f"page {i} [SECRET]" for i in range(30)} | {"see [SECRET]"}
 
 
+def test_secrets_in_environment_files(spark):
+    # The key is made up for the test.
+    docs = spark.createDataFrame([(1, "export AWS_SECRET_ACCESS_KEY=" + "aB3/" * 10 + "\n", "a")], "doc_id long, text string, source string")
+    assert secret_scan.secret_report(docs).first().spans == "owned:29:69"
+    assert secret_scan.mask_secrets(docs).first().text == "export AWS_SECRET_ACCESS_KEY=[SECRET]\n"
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # All numbers here are made up for the test.
     text = "card 4111 1111 1111 1111 and 4111111111111112, born 1999-12-31 or 2000-02-29 not 2001-02-30, +1 (212) 555-0147, a.b@mail.example, 10.0.0.255"
