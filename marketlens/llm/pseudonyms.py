@@ -16,8 +16,8 @@ from marketlens.llm import spans
 
 ROUNDS = 8
 
-#: 13 to 19 digits, singly spaced or hyphenated; only those with a right check digit count.
-CARD = r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])"
+#: Digit groups, singly spaced or hyphenated, with 13 digits or more in all.  Cards are sought among them.
+CARD = r"(?<![0-9A-Za-z])(?=[0-9](?:[ -]?[0-9]){12})[0-9]++(?![A-Za-z])(?:[ -][0-9]++(?![A-Za-z]))*+"
 PHONE = r"(?<![0-9A-Za-z])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])"
 ADDRESS = r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9A-Za-z])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9A-Za-z])"
@@ -69,16 +69,46 @@ def _check_sum(digits: Column) -> Column:
 
 
 def card_valid(value: Column) -> Column:
-    """Whether a card number's check digit is right."""
+    """Whether a number has 13 to 19 digits, not all zero, and a right check digit."""
     digits = _only_digits(value)
-    return (_check_sum(digits) % 10 == 0) & (digits.cast("decimal(19,0)") > 0)
+    return F.length(digits).between(13, 19) & digits.rlike("[1-9]") & (_check_sum(digits) % 10 == 0)
 
 
 def _card(value: Column, key: str) -> Column:
     digits = _only_digits(value)
     body = _digits_permuted(F.substring(digits, F.lit(1), F.length(digits) - 1), f"{key}|card")
     check = F.pmod(-_check_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")
-    return F.when(card_valid(value), _refilled(value, F.concat(body, check))).otherwise(value)
+    return _refilled(value, F.concat(body, check))
+
+
+def _cards(value: Column, key: str) -> Column:
+    """Digit groups with each card number among them changed; of numbers that overlap, the longest.
+
+    A card next to other numbers, such as its expiry date, has no group of one or two digits.
+    """
+    named = lambda column, use: F.transform(F.array(column), use)[0]  # computes the column once
+
+    def within(groups: Column) -> Column:
+        def longest(i: Column) -> Column:
+            sizes = F.sequence(F.lit(1), F.least(F.lit(7), F.size(groups) - i))
+            runs = F.transform(sizes, lambda n: F.struct(n.alias("groups"), F.array_join(F.slice(groups, i + 1, n), "").alias("value")))
+            valid = F.filter(runs, lambda r: ~r["value"].rlike("(?<![0-9])[0-9]{1,2}(?![0-9])") & card_valid(r["value"]))
+            return F.struct(F.length(_only_digits(F.get(valid, F.size(valid) - 1)["value"])).alias("digits"), F.get(valid, F.size(valid) - 1).alias("run"))
+
+        def add(done: Column, i: Column, found: Column) -> Column:
+            here = found[i]
+            later = F.exists(F.slice(found, i + 2, F.coalesce(here["run"]["groups"] - 1, F.lit(0))), lambda other: F.coalesce(other["digits"] > here["digits"], F.lit(False)))
+            return (
+                F.when(i < done["next"], done)
+                .when(here["run"].isNull() | later, F.struct((i + 1).alias("next"), F.concat(done["out"], groups[i]).alias("out")))
+                .otherwise(F.struct((i + here["run"]["groups"]).alias("next"), F.concat(done["out"], _card(here["run"]["value"], key)).alias("out")))
+            )
+
+        places = F.sequence(F.lit(0), F.size(groups) - 1)
+        start = F.struct(F.lit(0).alias("next"), F.lit("").alias("out"))
+        return named(F.transform(places, longest), lambda found: F.aggregate(places, start, lambda done, i: add(done, i, found), lambda done: done["out"]))
+
+    return F.when(card_valid(value), _card(value, key)).otherwise(named(F.split(value, "(?<=[ -])"), within))
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -115,7 +145,7 @@ def _mail(value: Column, key: str) -> Column:
 
 
 FORMATS: dict[str, tuple[str, Callable[[Column, str], Column]]] = {
-    "mails": (MAIL, _mail), "cards": (CARD, _card), "phones": (PHONE, _phone), "addresses": (ADDRESS, _address), "dates": (DATE, _date),
+    "mails": (MAIL, _mail), "cards": (CARD, _cards), "phones": (PHONE, _phone), "addresses": (ADDRESS, _address), "dates": (DATE, _date),
 }
 
 

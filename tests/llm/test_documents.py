@@ -162,6 +162,17 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert sum(d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(digits)) % 10 == 0
 
 
+def test_cards_beside_other_numbers(spark):
+    # All numbers here are made up for the test.
+    texts = ["4111 1111 1111 1111 123", "4111 1111 1111 1111 12/25", "1234 4111 1111 1111 1111", "4111-1111-1111-1111 5500 0000 0000 0004 77", "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in pseudonyms.pseudonymise(rows, "key").orderBy("doc_id").collect()]
+    card = pseudonyms.pseudonymise(spark.createDataFrame([(1, "4111 1111 1111 1111")], "doc_id long, text string"), "key").first().text
+    assert card != "4111 1111 1111 1111"
+    assert got[:3] == [f"{card} 123", f"{card} 12/25", f"1234 {card}"] and got[4] == texts[4]
+    assert got[3].startswith(card.replace(" ", "-") + " ") and got[3].endswith(" 77") and "5500 0000 0000 0004" not in got[3]
+
+
 def test_feistel_network_is_a_permutation(spark):
     left, right = pseudonyms.permuted(F.col("id") % 13, F.floor(F.col("id") / 13), 13, 7, "key")
     assert spark.range(91).select(left * 7 + right).distinct().count() == 91
