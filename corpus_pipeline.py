@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.llm import byte_bpe, line_quality, mixing, near_duplicates, secret_scan
-from marketlens.llm.tables import read, store
+from marketlens.llm.tables import keyed, read, store
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules, and boilerplate lines from the others."""
-    return line_quality.keep_good(docs)
+    return line_quality.keep_good(keyed(docs))  # the keys serve the stages up to the mixing
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

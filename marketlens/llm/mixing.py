@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import store, word_count
+from marketlens.llm.tables import ROW, keyed, store, word_count
 
 #: Most copies of a document's words, and the strata whose rows are ranked together.
 MOST_COPIES, STRATA = 3, 1024
@@ -56,9 +56,10 @@ def copies_per_document(docs: DataFrame, seed: int = 17) -> DataFrame:
     """``doc_id, size, source_size, target, copies`` per document; equal inputs give equal results.
 
     A missing text has size 0.  Documents without a source form one source, the last.
-    Repeated rows are documents of their own.
+    Repeated rows are documents of their own; their row keys come back if they have any.
     """
-    sizes = store(docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size")), "sizes")
+    keys = [ROW] if ROW in docs.columns else []
+    sizes = store(docs.select(*keys, "doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size")), "sizes")
     # A fraction from the hash of the id orders documents of one size, so no size is a hot key.
     place = F.col("size") + (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) / F.lit(float(1 << 52)))
     placed = sizes.withColumn("place", place)
@@ -81,7 +82,7 @@ def copies_per_document(docs: DataFrame, seed: int = 17) -> DataFrame:
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.shiftrightunsigned("offset", 12) / F.lit(float(1 << 52))
     crossed = F.floor(F.col("rank") * rate + offset) - F.floor((F.col("rank") - 1) * rate + offset)
-    return ranked.select("doc_id", "size", "source_size", "target", F.least(crossed, F.lit(MOST_COPIES)).alias("copies"))
+    return ranked.select(*keys, "doc_id", "size", "source_size", "target", F.least(crossed, F.lit(MOST_COPIES)).alias("copies"))
 
 
 def mixture_report(docs: DataFrame) -> DataFrame:
@@ -90,7 +91,8 @@ def mixture_report(docs: DataFrame) -> DataFrame:
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """The mixture itself: each document as often as it is taken."""
-    taken = copies_per_document(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0")
-    joined = docs.join(taken, docs["doc_id"] == taken["_id"])
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns])
+    """The mixture itself: each document as often as it is taken, without row keys, as copies would share them."""
+    rows = keyed(docs)
+    taken = copies_per_document(rows).select(F.col(ROW).alias("_row"), F.col("copies").cast("int").alias("_copies")).where("_copies > 0")
+    joined = rows.join(taken, rows[ROW] == taken["_row"])
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[rows[c] for c in docs.columns if c != ROW])

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm import spans
-from marketlens.llm.tables import store
+from marketlens.llm.tables import ROW, keyed, store, with_text
 
 _ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _ACCESS = r"AKIA[A-Z0-9]{12,}"
@@ -51,7 +51,7 @@ def _listed(found: Column) -> Column:
 
 
 def scan(docs: DataFrame, owner: str = "source") -> DataFrame:
-    """One row per document: ``doc_id``, ``found`` (its spans) and how many are live or copied.
+    """One row per document: ``doc_id``, ``row_key`` and ``found`` (its spans).
 
     ``found`` holds structs of ``start``, ``kind`` (index in ``KINDS``), ``end``, ``value``
     (a hash) and ``live``.  Pattern matches always stay; random-looking strings are kept
@@ -60,7 +60,7 @@ def scan(docs: DataFrame, owner: str = "source") -> DataFrame:
     a missing owner is not counted as one.
     """
     scanned = store(docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col("doc_id"), F.col(owner).cast("string").alias("owner"),
+        (F.col(ROW) if ROW in docs.columns else F.monotonically_increasing_id()).alias("row"), F.col("doc_id"), F.col(owner).cast("string").alias("owner"),
         F.xxhash64("text").alias("copy"), _candidates(F.coalesce("text", F.lit(""))).alias("found"),
     ), "secret_candidates")
     each = scanned.select("row", "owner", "copy", F.explode("found").alias("span")).withColumn("value", F.col("span.value"))
@@ -74,7 +74,7 @@ def scan(docs: DataFrame, owner: str = "source") -> DataFrame:
     more = F.filter("judged", lambda s: (s["kind"] == 3) & s["live"] & ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     none = F.array().cast("array<struct<start:int,kind:int,end:int,value:bigint,live:boolean>>")
     return scanned.select("row", "doc_id").join(judged, "row", "left").select(
-        "doc_id", F.coalesce(F.array_sort(F.concat(base, more)), none).alias("found")
+        "doc_id", F.col("row").alias(ROW), F.coalesce(F.array_sort(F.concat(base, more)), none).alias("found")
     )
 
 
@@ -95,7 +95,8 @@ def secret_report(docs: DataFrame) -> DataFrame:
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """The documents with live secrets masked in their texts; widely copied examples stay."""
-    live = scan(docs).select(F.col("doc_id").alias("_id"), F.filter("found", lambda s: s["live"]).alias("_spans")).where(F.size("_spans") > 0)
-    joined = docs.join(live.dropDuplicates(["_id"]), docs["doc_id"] == live["_id"], "left")
-    text = F.when(F.col("_spans").isNull(), docs["text"]).otherwise(spans.masked(docs["text"], F.col("_spans"), MASK))
-    return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    rows = keyed(docs)
+    live = scan(rows).select(F.col(ROW).alias("_row"), F.filter("found", lambda s: s["live"]).alias("_spans")).where(F.size("_spans") > 0)
+    joined = rows.join(live, rows[ROW] == live["_row"], "left")
+    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(spans.masked(F.col("text"), F.col("_spans"), MASK))
+    return with_text(joined, text).select(*docs.columns)

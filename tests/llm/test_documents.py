@@ -190,6 +190,21 @@ def test_mixture(spark, docs, texts):
     assert any(r.target == 3 * r.source_size for r in report)
 
 
+def test_stages_keep_rows_apart_whatever_their_ids(spark):
+    # The passwords are made up for the test.
+    texts = [f"{words(60, i)} password: made-up-{i:04}" for i in range(6)]
+    rows = [(None, texts[0], "a"), (None, texts[1], "a"), (7, texts[2], "a"), (7, texts[3], "a"), (8, texts[4], "a"), (8, texts[4], "a"), (None, texts[4], "a"), (9, texts[5], None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    pairs = lambda df: Counter((r.doc_id, r.text) for r in df.collect())
+    everything = Counter((i, t) for i, t, _ in rows)
+    assert pairs(line_quality.keep_good(docs)) == everything
+    assert pairs(near_duplicates.keep_one_per_group(docs)) == Counter({(i, t): 1 for i, t, _ in rows if (i, t) != (None, texts[4])})
+    assert pairs(secret_scan.mask_secrets(docs)) == Counter((i, t[: t.index("password")] + "[SECRET]") for i, t, _ in rows)
+    taken = mixing.mixture_report(docs).agg(F.sum("taken")).first()[0]
+    mixed = pairs(mixing.mixed(docs))
+    assert sum(n * len(t.split()) for (_, t), n in mixed.items()) == taken and any(i is None for i, _ in mixed)
+
+
 @pytest.mark.parametrize("operator", [
     near_duplicates.near_duplicates, near_duplicates.keep_one_per_group, repeated_passages.passage_digests, line_quality.judged, line_quality.keep_good,
     secret_scan.secret_report, secret_scan.mask_secrets, mixing.mixture_report, mixing.mixed,
