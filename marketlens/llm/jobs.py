@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.llm import byte_bpe, licences, line_crf, line_quality, mixing, near_duplicates as near, pseudonyms, repeated_passages, secret_scan
-from marketlens.llm import vector_duplicates as vectors
+from marketlens.llm import byte_bpe, lexical_search, licences, line_crf, line_quality, mixing, near_duplicates as near, pseudonyms, repeated_passages
+from marketlens.llm import secret_scan, vector_duplicates as vectors, wavelet_tokens, whitening
 from marketlens.llm.tables import read
+from marketlens.session import new_run_dir
 
 #: Session setting with the secret key of the pseudonyms.
 PSEUDONYM_KEY = "marketlens.pseudonym.key"
@@ -60,3 +61,20 @@ def passage_removal(spark: SparkSession, root: str) -> DataFrame:
 def line_quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Learned quality of every document."""
     return line_crf.quality_scores(read(spark, root, "documents"), read(spark, root, "labels"))
+
+
+def best_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that fit each benchmark item best."""
+    return lexical_search.ranked(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the strongest uncorrelated components."""
+    return whitening.whitened(read(spark, root, "embeddings"))
+
+
+def token_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Write the tokens of all documents as searchable shards, and return what the files hold for each document."""
+    path = new_run_dir(spark, "llm/token_shards")
+    wavelet_tokens.write_shards(read(spark, root, "documents"), wavelet_tokens.tokenizer_file(), path)
+    return wavelet_tokens.document_checksums(wavelet_tokens.read_shards(spark, path))
