@@ -14,14 +14,15 @@ shards before it, so any tokens of the corpus can be addressed by position.
 from __future__ import annotations
 
 import os
-import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +36,12 @@ END = 0
 #: Encoded stretches of text that a worker keeps at most (about 130 bytes each).
 KEPT = 1_000_000
 
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: White space and what follows it.  The tokenizer never joins text across the start of white space.
-_STRETCHES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+#: Bytes of text that are encoded at once.
+SLICE_BYTES = 8 << 20
+
+_IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: White space beyond ASCII in UTF-8.
+_WIDE_SPACES = [chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 
 SHARD_SCHEMA = "part int, first long, n long, doc_ids array<long>, sizes array<int>, zeros array<int>, planes array<binary>"
 
@@ -61,9 +65,9 @@ class WaveletMatrix:
             ones = (ids >> ids.dtype.type(level)) & ids.dtype.type(1) == 1
             bits = np.packbits(ones, bitorder="little")
             planes.append(np.pad(bits, (0, -len(bits) % 8)).view("<u8"))
-            rest = ids[~ones]
+            rest = ids.compress(~ones)
             zeros.append(len(rest))
-            ids = np.concatenate((rest, ids[ones]))
+            ids = np.concatenate((rest, ids.compress(ones)))
         return cls(len(ids), zeros, planes)
 
     def _rank(self, level: int, places: np.ndarray) -> np.ndarray:
@@ -122,8 +126,8 @@ class WaveletMatrix:
         for level in range(len(self.planes) - 1, -1, -1):
             ones = np.unpackbits(self.planes[level].view(np.uint8), count=self.size, bitorder="little").view(bool)
             sorted_ids, ids = ids, np.empty(self.size, np.uint32)
-            ids[~ones] = sorted_ids[: self.zeros[level]]
-            ids[ones] = sorted_ids[self.zeros[level] :] | np.uint32(1 << (len(self.planes) - 1 - level))
+            ids[np.flatnonzero(~ones)] = sorted_ids[: self.zeros[level]]
+            ids[np.flatnonzero(ones)] = sorted_ids[self.zeros[level] :] | np.uint32(1 << (len(self.planes) - 1 - level))
         return ids
 
 
@@ -136,19 +140,58 @@ class _Encoder(dict):
         self.library = Tokenizer.from_str(tokenizer)
         self.library.encode_special_tokens = True  # their names in a text are ordinary text
 
-    def encode(self, text: str | None) -> bytes:
-        stretches = _STRETCHES.findall(text or "")
-        new = [s for s in set(stretches) if s not in self]
-        if not new:
-            return b"".join(map(self.__getitem__, stretches))
-        found = [np.array(x.ids, "<u4").tobytes() for x in self.library.encode_batch_fast(new, add_special_tokens=False)]
-        own = dict(zip(new, found))
-        ids = b"".join([own[s] if s in own else self[s] for s in stretches])
+    def _looked_up(self, stretches: list[str]) -> list[bytes]:
+        """The ids of different stretches."""
+        ids = list(map(self.get, stretches))
+        missing = [i for i, x in enumerate(ids) if x is None]
+        if not missing:
+            return ids
         if len(self) >= KEPT:
             self.clear()
-        self.update((s, x) for s, x in own.items() if len(s) <= 64)
+        new = self.library.encode_batch_fast([stretches[i] for i in missing], add_special_tokens=False)
+        for i, encoding in zip(missing, new):
+            ids[i] = array("I", encoding.ids).tobytes()
+            if len(stretches[i]) <= 64:
+                self[stretches[i]] = ids[i]
         return ids
 
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, each with its end id, and their bounds."""
+        ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+        ends = ends - ends[0]
+        starts = _stretch_starts(data, ends)
+        offsets = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
+        stretches = pa.Array.from_buffers(pa.string(), len(starts), [None, offsets, pa.py_buffer(data)]).dictionary_encode()
+        known = [*self._looked_up(stretches.dictionary.to_numpy(zero_copy_only=False).tolist()), array("I", [END]).tobytes()]
+        # Each text is a row of stretches and the end id, the last one known.
+        pieces = np.insert(stretches.indices.to_numpy(), np.searchsorted(starts, ends[1:]), len(known) - 1)
+        sizes = np.array([len(ids) // 4 for ids in known])
+        firsts, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(known), "<u4")
+        lengths = sizes[pieces]
+        total = np.concatenate(([0], np.cumsum(lengths)))
+        ids = flat[np.repeat(firsts[pieces] - total[:-1], lengths) + np.arange(total[-1])]
+        return ids, total[np.concatenate(([0], np.searchsorted(starts, ends[1:]) + np.arange(1, len(ends))))]
+
+
+def _stretch_starts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where texts (UTF-8, one after another) start, and where white space follows something else in them.
+
+    The tokenizer never joins text across such a place.  Rare white space beyond ASCII
+    starts no stretch, but counts as white space before others.
+    """
+    space = _IS_SPACE[data]
+    first = np.zeros(len(data) + 1, bool)
+    first[1:-1] = space[1:] & ~space[:-1]
+    for wide in _WIDE_SPACES:
+        if wide[0] in data:
+            at = np.ones(max(0, len(data) - len(wide) + 1), bool)
+            for i, byte in enumerate(wide):
+                at &= data[i : len(at) + i] == byte
+            first[np.flatnonzero(at) + len(wide)] = False
+    first[ends] = True
+    return np.flatnonzero(first[:-1])
+
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: str) -> _Encoder:
@@ -156,17 +199,30 @@ def _encoder(tokenizer: str) -> _Encoder:
     return _Encoder(tokenizer)
 
 
+def _slices(texts: pa.StringArray) -> Iterator[pa.StringArray]:
+    """Slices of a few megabytes; a single text is never cut."""
+    ends, first = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64), 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + SLICE_BYTES)))
+        yield texts.slice(first, last - first)
+        first = last
+
+
 def _encoded(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``(doc_id, ids)``: the token ids of each document and the end id, 16 bits each if the vocabulary allows."""
+    """``(doc_id, ids, width)``: the token ids of each document and the end id, 16 bits each if the vocabulary allows."""
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = file.read()
-    kind = np.dtype("<u2" if Tokenizer.from_str(tokenizer).get_vocab_size() <= 1 << 16 else "<u4")
+    width = 2 if Tokenizer.from_str(tokenizer).get_vocab_size() <= 1 << 16 else 4
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(tokenizer), np.array([END], kind).tobytes()
         for batch in batches:
-            rows = [np.frombuffer(encoder.encode(text), "<u4").astype(kind).tobytes() + end for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary()), pa.array([kind.itemsize] * len(rows), pa.int32())], ["doc_id", "ids", "width"])
+            first = 0
+            for texts in _slices(batch.column(1).fill_null("")):
+                ids, bounds = _encoder(tokenizer).encode(texts)
+                buffers = [None, pa.py_buffer((bounds * width).astype(np.int32)), pa.py_buffer(ids.astype(f"<u{width}"))]
+                rows = pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), rows, pa.array([width] * len(texts), pa.int32())], ["doc_id", "ids", "width"])
+                first += len(texts)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary, width int")
 

@@ -100,7 +100,7 @@ def test_wavelet_matrix_answers_like_an_array():
 def test_shards_return_the_tokens_of_the_library(spark, tmp_path):
     pick = random.Random(6)
     texts = ["".join(pick.choices(" \n\t\x1c\x85\xa0 　1\xb2,.!'st\xe9日\U0001f600_ab", k=pick.randrange(40))) for _ in range(300)]
-    texts += [None, "", "wow! <|endoftext|> it's", "z" * 3000, "long text " * 2000]
+    texts += [None, "", "wow! <|endoftext|> it's", "z" * 3000, "long text " * 2000, " a\xa0b c\x1f d", "\xa0\n x\u2003 y", "\n\na \n"]
     rows = [*enumerate(texts), (4, "tea"), (None, "tea")]
     path = str(tmp_path / "shards")
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, ids int").repartition(6)
