@@ -148,11 +148,12 @@ class _Encoder(dict):
             return ids
         if len(self) >= KEPT:
             self.clear()
-        new = self.library.encode_batch_fast([stretches[i] for i in missing], add_special_tokens=False)
-        for i, encoding in zip(missing, new):
-            ids[i] = array("I", encoding.ids).tobytes()
-            if len(stretches[i]) <= 64:
-                self[stretches[i]] = ids[i]
+        for first in range(0, len(missing), 5_000):  # what the library returns is large
+            part = missing[first : first + 5_000]
+            for i, encoding in zip(part, self.library.encode_batch_fast([stretches[i] for i in part], add_special_tokens=False)):
+                ids[i] = array("I", encoding.ids).tobytes()
+                if len(stretches[i]) <= 64:
+                    self[stretches[i]] = ids[i]
         return ids
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
