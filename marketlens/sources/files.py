@@ -35,11 +35,21 @@ def create_text(spark: SparkSession, path: str, content: str) -> bool:
         if fs.exists(p):
             return False
         raise
+    _fill(out, content)
+    return True
+
+
+def replace_text(spark: SparkSession, path: str, content: str) -> None:
+    """Write ``content`` to ``path``, whatever it holds."""
+    fs, p = _path(spark, path)
+    _fill(fs.create(p, True), content)
+
+
+def _fill(out, content: str) -> None:
     try:
         out.write(bytearray(content.encode("utf-8")))
     finally:
         out.close()
-    return True
 
 
 def read_text(spark: SparkSession, path: str) -> str:
