@@ -882,26 +882,26 @@ def freight_share_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFr
 def price_band_performance(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     """How products sell in each price band of each category.
 
-    Per (category, price band of the line): lines, different orders, item revenue, freight as
+    Per (price band of the line, category): item revenue, lines, different orders, freight as
     a percentage of revenue (2 dp, NULL when revenue is 0) and the mean review score of the
-    reviewed lines (2 dp, NULL when there are none; a score of 0 means no review).  A product
-    missing from the product dimension is a NULL category.
+    reviewed orders, each counted once (NULL when there are none; a score of 0 means no
+    review).  A product missing from the product dimension is a NULL category.
     """
-    score = F.when(F.col("avg_review_score") > 0, F.col("avg_review_score").cast("decimal(10,4)"))
-    per = (
-        fact.select("order_id", "product_id", "item_price", "freight_value", score.alias("score"))
+    keys = ["cost_range", "product_category"]
+    by_order = (
+        fact.select("order_id", "product_id", "item_price", "freight_value", "avg_review_score", price_band(F.col("item_price")).alias("cost_range"))
         .join(dim_product.select("product_id", "product_category"), "product_id", "left")
-        .groupBy("product_category", price_band(F.col("item_price")).alias("price_range"))
+        .groupBy(*keys, "order_id")
         .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_distinct("order_id").alias("orders"),
-            F.sum("item_price").cast("decimal(20,2)").alias("revenue"),
-            F.sum("freight_value").cast("decimal(20,2)").alias("_freight"),
-            F.avg("score").cast("decimal(4,2)").alias("mean_review_score"),
+            F.sum("item_price").alias("_revenue"), F.sum("freight_value").alias("_freight"), F.count(F.lit(1)).alias("_lines"),
+            F.max(F.when(F.col("avg_review_score") > 0, F.col("avg_review_score"))).alias("_score"),  # the same on all lines of an order
         )
     )
+    per = by_order.groupBy(*keys).agg(
+        F.sum("_revenue").cast("decimal(20,2)").alias("revenue"), F.sum("_lines").alias("sales_lines"), F.count("order_id").alias("orders"),
+        F.sum("_freight").cast("decimal(20,2)").alias("_freight"), F.avg("_score").cast("double").alias("average_review_score"),
+    )
     return per.select(
-        "product_category", "price_range", "lines", "orders", "revenue",
-        exact_ratio("_freight", "revenue", factor=100).alias("freight_share_percentage"),
-        "mean_review_score",
+        *keys, "revenue", "sales_lines", "orders",
+        exact_ratio("_freight", "revenue", precision=20, factor=100).alias("freight_percentage"), "average_review_score",
     )

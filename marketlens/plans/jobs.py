@@ -10,8 +10,9 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlens.operators import quality, reports
+from marketlens.operators import behaviour, places, quality, reports
 from marketlens.plans.warehouse import Warehouse, store
 from marketlens.schemas import GOLD_VIEWS, RAW_TABLES, SILVER_TABLES
 from marketlens.sources import files
@@ -21,14 +22,14 @@ _CACHE: dict[tuple, Warehouse] = {}
 _LOCK = threading.Lock()
 
 
-def _fingerprint(spark: SparkSession, root: str) -> tuple:
+def exports_state(spark: SparkSession, root: str) -> tuple:
     """Names, sizes and modification times of the files of the raw exports, on any file system."""
     return tuple((name, *files.states(spark, table_path(spark, root, name))) for name in RAW_TABLES)
 
 
 def warehouse(spark: SparkSession, root: str) -> Warehouse:
     """The warehouse over ``root`` for this session, reused while the files are unchanged."""
-    key = (id(spark), spark.sparkContext.applicationId, root, _fingerprint(spark, root))
+    key = (id(spark), spark.sparkContext.applicationId, root, exports_state(spark, root))
     with _LOCK:
         wh = _CACHE.get(key)
         if wh is None:
@@ -249,6 +250,34 @@ def price_band_performance(spark: SparkSession, root: str) -> DataFrame:
     return reports.price_band_performance(w.fact_sales, w.dim_product)
 
 
+def review_complaint_words(spark: SparkSession, root: str) -> DataFrame:
+    w = warehouse(spark, root)
+    return behaviour.review_complaint_words(w.reviews, w.order_items, w.dim_product)
+
+
+def category_affinity(spark: SparkSession, root: str) -> DataFrame:
+    w = warehouse(spark, root)
+    return behaviour.category_affinity(w.fact_sales, w.dim_product)
+
+
+def late_delivery_causes(spark: SparkSession, root: str) -> DataFrame:
+    w = warehouse(spark, root)
+    return behaviour.late_delivery_causes(w.orders, w.order_items)
+
+
+def city_standard_names(spark: SparkSession, root: str) -> DataFrame:
+    """Standard names for the cities of customers, sellers and geolocation points."""
+    sources = (("shoppers", "customer"), ("merchants", "seller"), ("geo_points", "geolocation"))
+    return places.city_standard_names([
+        read_raw(spark, root, name).select(F.col(f"{prefix}_state").alias("state"), F.col(f"{prefix}_city").alias("city")) for name, prefix in sources
+    ])
+
+
+def seller_reach_by_zip(spark: SparkSession, root: str) -> DataFrame:
+    w = warehouse(spark, root)
+    return places.seller_reach_by_zip(w.customers, w.sellers, w.geo_by_zip, lambda df: store(spark, df))
+
+
 def segment_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.segment_summary(warehouse(spark, root).value_segments)
 

@@ -254,15 +254,19 @@ def test_price_bands(spark):
 
 def test_price_bands_show_how_products_sell(spark):
     fact = spark.createDataFrame(
-        [("o1", "p1", D("10.00"), D("5.00"), 4.0), ("o1", "p1", D("30.00"), D("5.00"), 5.0), ("o2", "p1", D("20.00"), D("5.00"), 0.0),
-         ("o3", "p1", D("600.00"), D("0.00"), 0.0), ("o3", "ghost", D("0.00"), D("7.00"), 1.0)],
+        [("o1", "p1", D("10.00"), D("5.00"), 4.0), ("o1", "p1", D("30.00"), D("5.00"), 4.0), ("o2", "p1", D("20.00"), D("5.00"), 0.0),
+         ("o4", "p1", D("20.00"), D("5.00"), 1.5), ("o3", "p1", D("600.00"), D("0.00"), 0.0), ("o3", "ghost", D("0.00"), D("7.00"), 1.0)],
         "order_id string, product_id string, item_price decimal(10,2), freight_value decimal(10,2), avg_review_score double")
     dim = spark.createDataFrame([("p1", "cat")], "product_id string, product_category string")
-    got = {tuple(r)[:2]: tuple(r)[2:] for r in reports.price_band_performance(fact, dim).collect()}
-    assert got == {
-        ("cat", "Below 50"): (3, 2, D("60.00"), D("25.00"), D("4.50")),
-        ("cat", "Above 500"): (1, 1, D("600.00"), D("0.00"), None),
-        (None, "Below 50"): (1, 1, D("0.00"), None, D("1.00")),
+    rows = reports.price_band_performance(fact, dim)
+    assert rows.dtypes == [
+        ("cost_range", "string"), ("product_category", "string"), ("revenue", "decimal(20,2)"), ("sales_lines", "bigint"), ("orders", "bigint"),
+        ("freight_percentage", "decimal(20,2)"), ("average_review_score", "double"),
+    ]
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in rows.collect()} == {
+        ("Below 50", "cat"): (D("80.00"), 4, 3, D("25.00"), 2.75),  # two lines of one order count as one review
+        ("Above 500", "cat"): (D("600.00"), 1, 1, D("0.00"), None),
+        ("Below 50", None): (D("0.00"), 1, 1, None, 1.0),
     }
 
 
