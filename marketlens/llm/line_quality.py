@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from marketlens.llm import texthash
-from marketlens.llm.tables import ROW, keyed, store, with_text
+from marketlens.llm.tables import ROW, keyed, row_key, store, with_text
 
 #: A line is boilerplate if more than this many unrelated texts of a host have it.  Nobody writes a line
 #: anew so often, however large the host is, so the limit is no share of its texts.
@@ -104,7 +104,7 @@ def _decided(docs: DataFrame, host: str) -> DataFrame:
     """The columns of ``judged`` by row key, with the places of the boilerplate lines in ``dropped``."""
     schema = f"{ROW} long, doc_id long, host string, " + "".join(f"{c} long, " for c in _COUNTS) + "copy long, bands array<long>, lines array<struct<line:long,words:long,at:int>>"
     rows = store(
-        docs.select(ROW, F.col("doc_id").cast("long"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), "text")
+        docs.select(row_key(docs).alias(ROW), F.col("doc_id").cast("long"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), "text")
         .mapInArrow(_counted, schema), "document_lines",
     )
     lines = rows.select(ROW, "host", "copy", F.inline("lines"))
@@ -132,8 +132,7 @@ def judged(docs: DataFrame, host: str = "source") -> DataFrame:
     document do not turn its lines into boilerplate.  A missing or empty text has no words and fails.  Documents
     without a host share one.  Repeated rows are judged each.
     """
-    numbered = docs if ROW in docs.columns else docs.withColumn(ROW, F.monotonically_increasing_id())  # read only once
-    return _decided(numbered, host).drop(ROW, "dropped")
+    return _decided(docs, host).drop(ROW, "dropped")
 
 
 @F.arrow_udf(StringType())
@@ -154,7 +153,7 @@ def cleaned(docs: DataFrame, host: str = "source") -> DataFrame:
     """
     rows = keyed(docs)
     decided = _decided(rows, host).select(F.col(ROW).alias("_row"), F.col("dropped").alias("_dropped"), F.col("kept").alias("_kept"))
-    joined = rows.join(decided, rows[ROW] == decided["_row"])
+    joined = rows.join(decided, row_key(rows) == decided["_row"])
     return with_text(joined, _without("text", "_dropped")).select(*docs.columns, F.col("_kept").alias("kept"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import ROW, keyed, store, word_count
+from marketlens.llm.tables import ROW, keyed, row_column, row_key, store, word_count
 
 #: Most copies of a document's words, and the strata whose rows are ranked together.
 MOST_COPIES, STRATA = 3, 1024
@@ -58,8 +58,8 @@ def copies_per_document(docs: DataFrame, seed: int = 17) -> DataFrame:
     A missing text has size 0.  Documents without a source form one source, the last.
     Repeated rows are documents of their own; their row keys come back if they have any.
     """
-    keys = [ROW] if ROW in docs.columns else []
-    sizes = store(docs.select(*keys, "doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size")), "sizes")
+    keys = [ROW] if row_column(docs) else []
+    sizes = store(docs.select(*[row_key(docs).alias(key) for key in keys], "doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size")), "sizes")
     # A fraction from the hash of the id orders documents of one size, so no size is a hot key.
     place = F.col("size") + (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) / F.lit(float(1 << 52)))
     placed = sizes.withColumn("place", place)
@@ -94,5 +94,5 @@ def mixed(docs: DataFrame) -> DataFrame:
     """The mixture itself: each document as often as it is taken, without row keys, as copies would share them."""
     rows = keyed(docs)
     taken = copies_per_document(rows).select(F.col(ROW).alias("_row"), F.col("copies").cast("int").alias("_copies")).where("_copies > 0")
-    joined = rows.join(taken, rows[ROW] == taken["_row"])
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[rows[c] for c in docs.columns if c != ROW])
+    joined = rows.join(taken, row_key(rows) == taken["_row"])
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[rows[c] for c in docs.columns if c != row_column(docs)])

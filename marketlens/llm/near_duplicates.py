@@ -29,7 +29,7 @@ from pyspark.sql import Window as W
 
 from marketlens.llm import texthash
 from marketlens.llm.components import connected_components
-from marketlens.llm.tables import ROW, keyed, store
+from marketlens.llm.tables import keyed, row_key, store
 
 #: Words of a shingle, and the percentage of shared shingles from which documents are near duplicates.
 SHINGLE_WORDS, PERCENT = 5, 80
@@ -267,7 +267,7 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     Missing ids come last.  Documents without words are in no group, so all of them stay.
     """
     rows = keyed(docs)
-    groups = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    ids = rows.select(F.col(ROW).alias("_row"), F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.col(ROW).alias("row")).alias("id"))
+    groups = near_duplicates(rows.select(row_key(rows).alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    ids = rows.select(row_key(rows).alias("_row"), F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", row_key(rows).alias("row")).alias("id"))
     first = groups.join(ids, "_row").groupBy("component_id").agg(F.min("id")["row"].alias("_kept"))
-    return rows.join(first, rows[ROW] == first["_kept"], "left_semi").select(*docs.columns)
+    return rows.join(first, row_key(rows) == first["_kept"], "left_semi").select(*docs.columns)

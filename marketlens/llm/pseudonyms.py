@@ -21,7 +21,8 @@ CARD = r"(?<![0-9A-Za-z])(?=[0-9](?:[ -]?[0-9]){12})[0-9]++(?![A-Za-z])(?:[ -][0
 PHONE = r"(?<![0-9A-Za-z])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])"
 ADDRESS = r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9A-Za-z])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9A-Za-z])"
-MAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+#: Starts where a run of its characters does, or after the last match, so long runs are read once.
+MAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,30}\.[A-Za-z]{2,}"
 
 
 def permuted(left: Column, right: Column, left_size: Column | int, right_size: Column | int, key: str) -> tuple[Column, Column]:
@@ -56,10 +57,14 @@ def _only_digits(value: Column) -> Column:
 
 def _refilled(value: Column, digits: Column) -> Column:
     """``value`` with its digits replaced in order, and everything else kept."""
-    step = lambda done, c: F.when(
-        c.rlike("[0-9]"), F.struct((done["n"] + 1).alias("n"), F.concat(done["out"], F.substring(digits, done["n"], F.lit(1))).alias("out"))
-    ).otherwise(F.struct(done["n"].alias("n"), F.concat(done["out"], c).alias("out")))
-    return F.aggregate(F.split(value, ""), F.struct(F.lit(1).alias("n"), F.lit("").alias("out")), step, lambda done: done["out"])
+
+    def filled(digits: Column) -> Column:
+        step = lambda done, c: F.when(
+            c.rlike("[0-9]"), F.struct((done["n"] + 1).alias("n"), F.concat(done["out"], F.substring(digits, done["n"], F.lit(1))).alias("out"))
+        ).otherwise(F.struct(done["n"].alias("n"), F.concat(done["out"], c).alias("out")))
+        return F.aggregate(F.split(value, ""), F.struct(F.lit(1).alias("n"), F.lit("").alias("out")), step, lambda done: done["out"])
+
+    return spans.named(digits, filled)
 
 
 def _check_sum(digits: Column) -> Column:
@@ -77,8 +82,8 @@ def card_valid(value: Column) -> Column:
 def _card(value: Column, key: str) -> Column:
     digits = _only_digits(value)
     body = _digits_permuted(F.substring(digits, F.lit(1), F.length(digits) - 1), f"{key}|card")
-    check = F.pmod(-_check_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")
-    return _refilled(value, F.concat(body, check))
+    check = lambda body: F.pmod(-_check_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")
+    return _refilled(value, spans.named(body, lambda body: F.concat(body, check(body))))
 
 
 def _cards(value: Column, key: str) -> Column:
@@ -86,29 +91,37 @@ def _cards(value: Column, key: str) -> Column:
 
     A card next to other numbers, such as its expiry date, has no group of one or two digits.
     """
-    named = lambda column, use: F.transform(F.array(column), use)[0]  # computes the column once
+    card = lambda i, run: F.struct(i.alias("first"), run["groups"].alias("groups"), run["value"].alias("value"))
 
     def within(groups: Column) -> Column:
         def longest(i: Column) -> Column:
             sizes = F.sequence(F.lit(1), F.least(F.lit(7), F.size(groups) - i))
-            runs = F.transform(sizes, lambda n: F.struct(n.alias("groups"), F.array_join(F.slice(groups, i + 1, n), "").alias("value")))
-            valid = F.filter(runs, lambda r: ~r["value"].rlike("(?<![0-9])[0-9]{1,2}(?![0-9])") & card_valid(r["value"]))
-            return F.struct(F.length(_only_digits(F.get(valid, F.size(valid) - 1)["value"])).alias("digits"), F.get(valid, F.size(valid) - 1).alias("run"))
+            runs = F.transform(sizes, lambda n: F.struct(n.alias("groups"), F.array_join(spans.part(groups, i, n), "").alias("value")))
+            valid = F.filter(runs, lambda r: card_valid(r["value"]) & ~r["value"].rlike("(?<![0-9])[0-9]{1,2}(?![0-9])"))
+            last = spans.named(valid, lambda runs: F.get(runs, F.size(runs) - 1))
+            return spans.named(last, lambda run: F.struct(F.length(_only_digits(run["value"])).alias("digits"), run.alias("run")))
 
         def add(done: Column, i: Column, found: Column) -> Column:
             here = found[i]
-            later = F.exists(F.slice(found, i + 2, F.coalesce(here["run"]["groups"] - 1, F.lit(0))), lambda other: F.coalesce(other["digits"] > here["digits"], F.lit(False)))
+            later = F.coalesce(F.exists(spans.part(found, i + 1, F.least(here["run"]["groups"], F.size(found) - i) - 1), lambda other: F.coalesce(other["digits"] > here["digits"], F.lit(False))), F.lit(False))
             return (
-                F.when(i < done["next"], done)
-                .when(here["run"].isNull() | later, F.struct((i + 1).alias("next"), F.concat(done["out"], groups[i]).alias("out")))
-                .otherwise(F.struct((i + here["run"]["groups"]).alias("next"), F.concat(done["out"], _card(here["run"]["value"], key)).alias("out")))
+                F.when((i < done["next"]) | here["run"].isNull() | later, done)
+                .otherwise(F.struct((i + here["run"]["groups"]).alias("next"), F.concat(done["cards"], F.array(card(i, here["run"]))).alias("cards")))
             )
 
+        def joined(cards: Column) -> Column:
+            """The groups as text, with the cards among them changed."""
+            end = lambda k: F.coalesce(F.get(cards, k - 1)["first"] + F.get(cards, k - 1)["groups"], F.lit(0))
+            gap = lambda k: spans.part(groups, end(k), F.coalesce(F.get(cards, k)["first"], F.size(groups)) - end(k))
+            piece = lambda k: F.concat(F.coalesce(F.array_join(gap(k), ""), F.lit("")), F.coalesce(_card(F.get(cards, k)["value"], key), F.lit("")))
+            return F.array_join(F.transform(F.sequence(F.lit(0), F.size(cards)), piece), "")
+
         places = F.sequence(F.lit(0), F.size(groups) - 1)
-        start = F.struct(F.lit(0).alias("next"), F.lit("").alias("out"))
-        return named(F.transform(places, longest), lambda found: F.aggregate(places, start, lambda done, i: add(done, i, found), lambda done: done["out"]))
+        start = F.struct(F.lit(0).alias("next"), F.array().cast("array<struct<first:int,groups:int,value:string>>").alias("cards"))
+        chosen = lambda found: F.aggregate(places, start, lambda done, i: add(done, i, found), lambda done: done["cards"])
+        return spans.named(F.transform(places, longest), lambda found: spans.named(chosen(found), joined))
 
-    return F.when(card_valid(value), _card(value, key)).otherwise(named(F.split(value, "(?<=[ -])"), within))
+    return F.when(card_valid(value), _card(value, key)).otherwise(spans.named(F.split(value, "(?<=[ -])"), within))
 
 
 def _phone(value: Column, key: str) -> Column:

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from marketlens.llm import spans
-from marketlens.llm.tables import ROW, keyed, store, with_text
+from marketlens.llm.tables import ROW, keyed, row_key, store, with_text
 
 _ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _ACCESS = r"AKIA[A-Z0-9]{12,}"
@@ -60,21 +61,27 @@ def scan(docs: DataFrame, owner: str = "source") -> DataFrame:
     a missing owner is not counted as one.
     """
     scanned = store(docs.select(
-        (F.col(ROW) if ROW in docs.columns else F.monotonically_increasing_id()).alias("row"), F.col("doc_id"), F.col(owner).cast("string").alias("owner"),
+        row_key(docs).alias("row"), F.col("doc_id"), F.col(owner).cast("string").alias("owner"),
         F.xxhash64("text").alias("copy"), _candidates(F.coalesce("text", F.lit(""))).alias("found"),
     ), "secret_candidates")
     each = scanned.select("row", "owner", "copy", F.explode("found").alias("span")).withColumn("value", F.col("span.value"))
     # Distinct rows come first, so that a value copied everywhere is reduced before it is gathered.
     owners = each.groupBy("value", "copy").agg(F.min("owner").alias("owner")).groupBy("value", "owner").agg(F.lit(1).alias("one"))
     live = owners.groupBy("value").agg((F.count("owner") <= MOST_OWNERS).alias("live"))
-    judged = each.select("row", "value", "span").join(live, "value").groupBy("row").agg(
-        F.array_sort(F.collect_list(F.struct("span.start", "span.kind", "span.end", "span.value", "live"))).alias("judged")
+    found_spans = each.select("row", "value", "span.start", "span.kind", "span.end").join(live, "value")
+    # A random-looking string must not reach into a pattern match before or after it.
+    forth, back = W.partitionBy("row").orderBy("start", "kind"), W.partitionBy("row").orderBy(F.desc("start"), F.desc("kind"))
+    base = lambda column: F.when(F.col("kind") < 3, F.col(column))
+    before = F.coalesce(F.max(base("end")).over(forth.rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+    after = F.min(base("start")).over(back.rowsBetween(W.unboundedPreceding, -1))
+    judged = (
+        found_spans.withColumns({"before": before, "after": after})
+        .where((F.col("kind") < 3) | (F.col("live") & (F.col("before") <= F.col("start")) & (F.coalesce("after", "end") >= F.col("end"))))
+        .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end", "value", "live"))).alias("judged"))
     )
-    base = F.filter("judged", lambda s: s["kind"] < 3)
-    more = F.filter("judged", lambda s: (s["kind"] == 3) & s["live"] & ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     none = F.array().cast("array<struct<start:int,kind:int,end:int,value:bigint,live:boolean>>")
     return scanned.select("row", "doc_id").join(judged, "row", "left").select(
-        "doc_id", F.col("row").alias(ROW), F.coalesce(F.array_sort(F.concat(base, more)), none).alias("found")
+        "doc_id", F.col("row").alias(ROW), F.coalesce("judged", none).alias("found")
     )
 
 
@@ -97,6 +104,6 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     """The documents with live secrets masked in their texts; widely copied examples stay."""
     rows = keyed(docs)
     live = scan(rows).select(F.col(ROW).alias("_row"), F.filter("found", lambda s: s["live"]).alias("_spans")).where(F.size("_spans") > 0)
-    joined = rows.join(live, rows[ROW] == live["_row"], "left")
+    joined = rows.join(live, row_key(rows) == live["_row"], "left")
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(spans.masked(F.col("text"), F.col("_spans"), MASK))
     return with_text(joined, text).select(*docs.columns)

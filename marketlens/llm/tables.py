@@ -11,6 +11,8 @@ from marketlens.session import new_run_dir
 WORD = r"[^\x20\x09-\x0D]+"
 #: Column with a key of its own for each row; ids may be missing or repeated.
 ROW = "row_key"
+#: Field metadata that tells such a column from an input column of the same name.  It is stored with the table.
+_MARK = "marketlens.row"
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -29,12 +31,29 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_column(docs: DataFrame) -> str | None:
+    """Name of the column with the row keys that ``keyed`` gave, if any."""
+    return next((field.name for field in docs.schema if field.metadata.get(_MARK)), None)
+
+
 def keyed(docs: DataFrame) -> DataFrame:
-    """The rows with the column ``row_key``; rows that have it already stay as they are.
+    """The rows with a column of row keys; rows that have one already stay as they are.
 
-    The keys are written with the rows, because a plan that runs twice may number them differently.
+    The keys are written with the rows, because a plan that runs twice may number them
+    differently.  An input column named like them stays, and the keys get a longer name.
     """
-    return docs if ROW in docs.columns else store(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed_rows")
+    if row_column(docs):
+        return docs
+    name = ROW
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return store(docs.select("*", F.monotonically_increasing_id().alias(name, metadata={_MARK: True})), "keyed_rows")
+
+
+def row_key(docs: DataFrame) -> Column:
+    """The row keys, or new ones for a plan that reads the rows once."""
+    name = row_column(docs)
+    return docs[name] if name else F.monotonically_increasing_id()
 
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:

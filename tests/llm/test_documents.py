@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -211,3 +212,31 @@ def test_stages_keep_rows_apart_whatever_their_ids(spark):
 ])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_input_columns_named_like_row_keys(spark):
+    """A column that only looks like a key is data: equal values don't mix rows up."""
+    # The passwords are made up for the test.
+    texts = [f"{words(60, 1)} password: made-up-0001", words(60, 2), f"{words(60, 3)}"]
+    docs = spark.createDataFrame([(i, t, "a", 0, 0) for i, t in enumerate(texts)], "doc_id long, text string, source string, row_key long, row_key_ long")
+    assert {r.doc_id: r.n_live for r in secret_scan.secret_report(docs).collect()} == {0: 1, 1: 0, 2: 0}
+    assert {r.doc_id: r.n_words for r in line_quality.judged(docs).collect()} == {i: len(t.split()) for i, t in enumerate(texts)}
+    for stage in (line_quality.keep_good, near_duplicates.keep_one_per_group, secret_scan.mask_secrets, mixing.mixed):
+        got = stage(docs)
+        assert got.columns == docs.columns
+        assert {(r.doc_id, r.row_key, r.row_key_) for r in got.collect()} <= {(i, 0, 0) for i in range(3)}
+    assert near_duplicates.keep_one_per_group(docs).count() == 3
+
+
+def test_very_long_texts_take_seconds(spark):
+    # The checksums, keys and numbers are made up for the test.
+    sums = "\n".join(f"{i:064x}  file{i}" for i in range(100_000))
+    random_keys = "\n".join(f"Zx{i:06}" + "aB3d" * 5 for i in range(20_000))
+    docs = spark.createDataFrame([(1, sums, "a"), (2, random_keys, "a")], "doc_id long, text string, source string")
+    started = time.monotonic()
+    masked = {r.doc_id: r.text for r in secret_scan.mask_secrets(docs).collect()}
+    assert masked[1] == "\n".join(f"[SECRET]  file{i}" for i in range(100_000)) and masked[2] == "\n".join(["[SECRET]"] * 20_000)
+    texts = ["a" * 1_000_000, "a." * 300_000 + "@" + "b." * 300_000, " ".join(str(1000 + i % 9000) for i in range(50_000)), "x@y.org;" * 20_000]
+    got = pseudonyms.pseudonymise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()
+    assert got[0].text == texts[0] and len(got[2].text) == len(texts[2]) and got[3].text.count("@mail.invalid;") == 20_000
+    assert time.monotonic() - started < 120
