@@ -40,7 +40,7 @@ OTHERS = (
     "the general public may enter.", "students of the institute", "version 2.0 was released in may.", "see the license agreement with your vendor.",
 )
 FAMILIES = ("unknown", *TEMPLATES)
-#: Corpus documents, at most, whose paragraphs show the classifier what is no licence.
+#: Different texts, at most, whose paragraphs show the classifier what is no licence.
 SAMPLED_DOCUMENTS = 200
 #: Share of a template's two-word phrases that a paragraph must hold, and least probability.
 LEAST_SHARED, LEAST_PROBABILITY = 0.8, 0.5
@@ -135,7 +135,10 @@ def licence_scan(docs: DataFrame) -> DataFrame:
     number, family and probability; ``licence`` is the surest of them, the earliest among
     equals, and is missing where there is none.  Missing and empty texts have none.
     """
-    sample = docs.where("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "text").select("text").limit(SAMPLED_DOCUMENTS).toPandas()
+    # The texts are chosen by their hashes, so no others come to the driver.
+    hashed = docs.where("text is not null").select("text", F.xxhash64("text").alias("hash"))
+    chosen = [row["hash"] for row in hashed.select("hash").distinct().orderBy("hash").limit(SAMPLED_DOCUMENTS).collect()]
+    sample = hashed.where(F.col("hash").isin(chosen)).dropDuplicates(["hash"]).orderBy("hash").toPandas()
     model = LicenceModel([line for text in sample["text"] for line in text.split("\n") if line.strip()])
     kind = pa.list_(pa.struct([("line", pa.int64()), ("licence", pa.string()), ("probability", pa.float64())]))
 
