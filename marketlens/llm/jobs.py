@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.llm import byte_bpe, lexical_search, licences, line_crf, line_quality, mixing, near_duplicates as near, pseudonyms, repeated_passages
@@ -19,8 +21,13 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents with personal numbers and dates replaced by linked pseudonyms."""
-    return pseudonyms.pseudonymise(read(spark, root, "documents"), spark.conf.get(PSEUDONYM_KEY, "unset"))
+    """All documents with personal numbers and dates replaced by linked pseudonyms.
+
+    Without a key in the session each call draws its own, so nobody can reverse the
+    pseudonyms, but those of two calls don't match.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY, None) or secrets.token_hex(16)
+    return pseudonyms.pseudonymise(read(spark, root, "documents"), key)
 
 
 def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
