@@ -14,12 +14,17 @@ at large scale run them with the RocksDB state store provider
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions import capitalize_first
+from marketlens.plans.warehouse import store
 from marketlens.schemas import RAW_SCHEMAS
+from marketlens.sources import files
+
 
 def _source(spark: SparkSession, name: str, folder: str, files_per_batch: int) -> DataFrame:
     return (
@@ -102,13 +107,14 @@ def _review_rank_key() -> F.Column:
 
 
 def start_review_dedup(spark: SparkSession, reviews_folder: str, checkpoint: str, table: str,
-                       files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                       files_per_batch: int = 1, available_now: bool = True, fold_every: int = 20) -> StreamingQuery:
     """Maintain the de-duplicated review table as review rows arrive.
 
     The state holds the winning version per review id.  In update mode each
     batch emits only the ids whose winner changed, appended to ``table`` as
-    ``batch=<id>``; the current table is the row of each id from its newest batch
-    (an upsert as a log, compacted by reading).
+    ``changes/batch=<id>``.  After every ``fold_every`` batches the changes are folded into
+    a whole table, ``base/upto=<id>``, so readers meet that and a bounded number of changes.
+    A fold that stops half-way is not read, and is written again with its batch.
     """
     reviews = _source(spark, "order_reviews", reviews_folder, files_per_batch)
     best = (
@@ -127,15 +133,33 @@ def start_review_dedup(spark: SparkSession, reviews_folder: str, checkpoint: str
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{table}/changes/batch={batch_id}")
+        if (batch_id + 1) % fold_every == 0:
+            _current_reviews(spark, table, batch_id).write.mode("overwrite").parquet(f"{table}/base/upto={batch_id}")
 
     writer = best.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
     return _run(writer, available_now)
 
 
+def _complete(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids of the folders below ``folder`` that were written to their end."""
+    return sorted(int(name.split("=")[1]) for name in files.list_names(spark, folder) if files.exists(spark, f"{folder}/{name}/_SUCCESS"))
+
+
 def read_review_table(spark: SparkSession, table: str) -> DataFrame:
     """The current de-duplicated reviews: each id's row from its newest batch."""
-    changes = spark.read.parquet(table)
+    return _current_reviews(spark, table)
+
+
+def _current_reviews(spark: SparkSession, table: str, folding: int | None = None) -> DataFrame:
+    """The current reviews; a fold does not read what an earlier attempt at it has written."""
+    upto = [i for i in _complete(spark, f"{table}/base") if folding is None or i < folding][-1:]
+    later = [i for i in _complete(spark, f"{table}/changes") if not upto or i > upto[0]]
+    parts = [(f"{table}/base/upto={i}", i) for i in upto] + [(f"{table}/changes/batch={i}", i) for i in later]
+    if not parts:
+        return spark.createDataFrame([], RAW_SCHEMAS["order_reviews"])
+    rows = [spark.read.parquet(path).select(*REVIEW_COLUMNS, F.lit(i).alias("batch")) for path, i in parts]
+    changes = reduce(DataFrame.unionByName, rows)
     newest = Window.partitionBy("review_id").orderBy(F.col("batch").desc())
     return (
         changes.withColumn("_n", F.row_number().over(newest))
@@ -152,7 +176,9 @@ def start_monthly_revenue(spark: SparkSession, lines_folder: str, orders: DataFr
                           available_now: bool = True) -> StreamingQuery:
     """Monthly revenue, accounts and persons while order lines stream in.
 
-    Lines join the static orders (unknown orders never count) and accounts.
+    Lines join the static orders (unknown orders never count) and accounts.  What a line
+    needs of them is stored once at the start as a narrow table, so that a batch reads that
+    alone; a small batch is broadcast to it, and no orders are shuffled.
     Each batch appends its revenue per month and its distinct (month, account)
     and (month, person) pairs; :func:`read_monthly_revenue` adds the revenue
     and counts the distinct pairs, so a month can gain lines in any later batch.
@@ -164,7 +190,7 @@ def start_monthly_revenue(spark: SparkSession, lines_folder: str, orders: DataFr
         F.year("order_purchase_timestamp").alias("order_year"),
         F.month("order_purchase_timestamp").alias("order_month"),
     ).join(customers.select("customer_id", "customer_unique_id"), "customer_id", "left")
-    joined = lines.select("order_id", "price").join(order_side, "order_id")
+    joined = lines.select("order_id", "price").join(store(spark, order_side), "order_id")
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
