@@ -40,7 +40,7 @@ NAMES = {
         "gnu lesser general public license", "gnu library general public license", "lesser general public license", "gnu lgpl", "lgpl", "lgplv2.1", "lgplv3",
         "lgpl-2.1", "lgpl-3.0", "lgpl-2.1-only", "lgpl-2.1-or-later", "lgpl-3.0-only", "lgpl-3.0-or-later",
     ),
-    "mit": ("mit license", "mit-license", "mit-licensed", "license mit", "license-identifier mit", "licensed under mit", "under mit", "under the mit"),
+    "mit": ("mit license", "mit-license", "mit-licensed", "license mit", "spdx-license-identifier mit", "licensed under mit", "under mit", "under the mit"),
     "mpl": ("mozilla public license", "mpl", "mpl 2.0", "mpl-2.0", "mplv2"),
 }
 #: Standard sentences that grant a licence without its name.
@@ -66,7 +66,7 @@ GRANTS = (
 #: Sentences that deny a licence, or only talk about it.
 DENIALS = (
     "this is not released under the {}", "this work is not licensed under {}", "the code is not available under the {}", "it is no longer distributed under the {}",
-    "not under the {}", "this was never published under {}", "we do not accept code under the {}", "nothing here isn't covered by the {}", "it cannot be used under the {}",
+    "not under the {}", "this was never published under {}", "we do not accept code under the {}", "they aren't subject to the {}", "the images are not part of what the {} covers", "these are not {}", "it cannot be used under the {}",
     "unlike the {} our terms forbid copies", "this license is incompatible with the {}", "an article about the history of the {}", "what does the {} mean for companies",
     "the lecture compares the {} with other licenses", "many people prefer the {} to other terms", "rather than the {} we chose our own terms",
 )
