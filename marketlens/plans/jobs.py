@@ -12,9 +12,10 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import behaviour, places, quality, reports
+from marketlens.operators import behaviour, places, quality, reports, timelines
 from marketlens.plans.warehouse import Warehouse, store
 from marketlens.schemas import GOLD_VIEWS, RAW_TABLES, SILVER_TABLES
+from marketlens.session import new_run_dir
 from marketlens.sources import files
 from marketlens.sources.tables import read_raw, table_path
 
@@ -265,6 +266,28 @@ def late_delivery_causes(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.late_delivery_causes(w.orders, w.order_items)
 
 
+def order_backlog_daily(spark: SparkSession, root: str) -> DataFrame:
+    return timelines.order_backlog_daily(warehouse(spark, root).orders)
+
+
+def customer_address_history(spark: SparkSession, root: str) -> DataFrame:
+    w = warehouse(spark, root)
+    return timelines.customer_address_history(w.orders, w.customers)
+
+
+def segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    return timelines.segment_migration(warehouse(spark, root).fact_sales)
+
+
+def order_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Write one JSON document per order to a new folder, and return the documents."""
+    from marketlens.operators import order_documents as documents
+
+    w = warehouse(spark, root)
+    made = documents.order_documents(w.orders, w.customers, w.order_items, w.payments, w.reviews, w.dim_product)
+    return documents.export_json(made, new_run_dir(spark, "order_documents"))
+
+
 def city_standard_names(spark: SparkSession, root: str) -> DataFrame:
     """Standard names for the cities of customers, sellers and geolocation points."""
     sources = (("shoppers", "customer"), ("merchants", "seller"), ("geo_points", "geolocation"))
