@@ -23,7 +23,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
@@ -133,14 +133,29 @@ def _frequent(texts: DataFrame) -> np.ndarray:
     def emit(key: int, shingles: np.ndarray) -> tuple:
         return (shingles[: _prefix_size(len(shingles), MOST_MATCHES) + len(shingles) // 10].view(np.int64),)
 
-    counts = (
+    counts = store(
         texts.mapInArrow(_per_set(emit, pa.schema([("shingle", pa.int64())])), "shingle long")
-        .groupBy("shingle").count().where(F.col("count") > LONG_LIST)
+        .groupBy("shingle").count().where(F.col("count") > LONG_LIST), "shingle_counts"
     )
-    top = counts.orderBy(F.desc("count"), "shingle").limit(FREQUENT_SHINGLES).select("shingle").toPandas()
+    top = counts.where(_most_frequent(counts, FREQUENT_SHINGLES)).select("shingle").toPandas()
     return np.sort(top["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> Column:
+    """A condition that about ``limit`` shingles with the highest counts meet.
+
+    It comes from the number of shingles per count, so no partition sends its own highest
+    ones.  Of the shingles with the last count that fits in part, a share chosen by hash is taken.
+    """
+    room = limit
+    for row in counts.groupBy("count").agg(F.count("*").alias("shingles")).orderBy(F.desc("count")).toPandas().itertuples():
+        if row.shingles > room:
+            chosen = F.pmod(F.xxhash64("shingle"), F.lit(1 << 20)) < F.lit((room << 20) // row.shingles)
+            return (F.col("count") > row[1]) | ((F.col("count") == row[1]) & chosen)
+        room -= row.shingles
+    return F.lit(True)
+
+
 def _postings(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     """Prefix shingles that several classes hold, with the length and the first class of their lists."""
 

@@ -68,6 +68,15 @@ def test_large_group_of_near_copies_is_joined(spark):
     assert got == {i: 0 if i < 1000 else i for i, _ in rows}
 
 
+def test_the_most_frequent_shingles_are_found_within_a_limit(spark):
+    counts = spark.range(11_000).select(F.col("id").alias("shingle"), F.when(F.col("id") < 500, 900).when(F.col("id") < 10_500, 80).otherwise(70).alias("count"))
+    some = counts.where(near_duplicates._most_frequent(counts, 5_500)).groupBy("count").count().collect()
+    got = dict(map(tuple, some))
+    assert got[900] == 500 and 4_700 < got[80] < 5_300 and 70 not in got
+    assert counts.where(near_duplicates._most_frequent(counts, 11_000)).count() == 11_000
+    assert counts.where(near_duplicates._most_frequent(counts.limit(0), 5)).count() == 11_000
+
+
 def test_repeated_passages_match_brute_force(docs, texts):
     all_words = [split(t) for t in texts]
     windows = Counter(tuple(w[i : i + 35]) for w in all_words for i in range(len(w) - 34))
