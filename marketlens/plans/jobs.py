@@ -232,6 +232,13 @@ def first_basket_ltv_model(spark: SparkSession, root: str) -> DataFrame:
     return learning.first_basket_ltv_model(features)
 
 
+def delivery_promise_model(spark: SparkSession, root: str) -> DataFrame:
+    from marketlens.operators import promises
+
+    w = warehouse(spark, root)
+    return promises.delivery_promises(store(spark, promises.promise_features(w.orders, w.order_items, w.customers, w.sellers, w.geo_by_zip)))
+
+
 def review_response_times(spark: SparkSession, root: str) -> DataFrame:
     return reports.review_response_times(warehouse(spark, root).reviews)
 
