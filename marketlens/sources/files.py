@@ -26,6 +26,12 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all that it holds."""
+    fs, p = _path(spark, path)
+    fs.delete(p, True)
+
+
 def create_text(spark: SparkSession, path: str, content: str) -> bool:
     """Create ``path`` holding ``content``; False if it already exists (never overwrites)."""
     fs, p = _path(spark, path)
