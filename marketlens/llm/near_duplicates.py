@@ -18,7 +18,7 @@ Steps:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -43,7 +43,7 @@ BLOCK = 1_000
 BITMAP_BITS = 1 << 26
 
 
-def _sets(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _sets(texts: Iterable[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Per slice of texts: index of the first, sorted distinct shingles one text after another, and their bounds."""
     for part in texthash.words(texts, lower=True):
         starts, hashes = part.windows(SHINGLE_WORDS)
@@ -93,7 +93,7 @@ def _per_set(emit: Callable, schema: pa.Schema, chosen: Callable | None = None)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for _, hashes, bounds in _sets(batch.column(0).to_pylist()):
+            for _, hashes, bounds in _sets(texthash.strings(batch.column(0))):
                 found, keys = [], _class_ids(hashes, bounds)
                 some = chosen(keys) if chosen else np.ones(len(keys), bool)
                 for i, key in enumerate(keys.tolist()):
@@ -114,7 +114,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, hashes, bounds in _sets(batch.column(1).to_pylist()):
+            for first, hashes, bounds in _sets(texthash.strings(batch.column(1))):
                 ids = batch.column(0).slice(first, len(bounds) - 1)
                 keys = _class_ids(hashes, bounds)
                 yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(bounds)), pa.array(keys)], ["doc_id", "n_shingles", "class_id"])

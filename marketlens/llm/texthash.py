@@ -1,18 +1,19 @@
 """Vectorised 64-bit hashes of words and word windows, for use inside Arrow tasks.
 
-Texts are handled in slices of about two megabytes, so memory does not depend on the
+Texts are handled in slices of about half a megabyte, so memory does not depend on the
 size of a batch.  A single text is never cut.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 _BASE = 0x9E3779B97F4A7C15
 _WINDOW_BASE = np.uint64(0xD6E8FEB86659FD93)
 
@@ -70,15 +71,23 @@ class Words:
         return np.searchsorted(self.bounds, positions, side="right") - 1
 
 
-def words(texts: list[str | None], lower: bool = False) -> Iterator[Words]:
+def strings(column: pa.Array) -> Iterator[str | None]:
+    """The texts of an Arrow column, of which only a few hundred are Python strings at a time."""
+    for at in range(0, len(column), 256):
+        yield from column.slice(at, 256).to_pylist()
+
+
+def words(texts: Iterable[str | None], lower: bool = False) -> Iterator[Words]:
     """Word hashes of ``texts`` in order, slice by slice; a missing text has no words."""
     first, size, rows = 0, 0, []
-    for i, text in enumerate(texts):
+    for text in texts:
         rows.append((text or "").encode("utf-8", "surrogatepass"))
         size += len(rows[-1]) + 1
-        if size >= SLICE_BYTES or i + 1 == len(texts):
+        if size >= SLICE_BYTES:
             yield _hashed(first, rows, lower)
-            first, size, rows = i + 1, 0, []
+            first, size, rows = first + len(rows), 0, []
+    if rows:
+        yield _hashed(first, rows, lower)
 
 
 def _hashed(first: int, rows: list[bytes], lower: bool) -> Words:
@@ -90,6 +99,6 @@ def _hashed(first: int, rows: list[bytes], lower: bool) -> Words:
     bounds = np.concatenate(([0], np.searchsorted(starts, ends)))
     if not len(starts):
         return Words(first, np.empty(0, np.uint64), bounds)
-    ups, downs = _powers(max(22, int(len(blob)).bit_length()))
+    ups, downs = _powers(max(20, int(len(blob)).bit_length()))
     sums = np.add.reduceat(codes * ups[: len(blob)], starts)
     return Words(first, mix(sums * downs[starts]), bounds)
