@@ -172,7 +172,7 @@ def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_tiers(spark: SparkSession, root: str) -> DataFrame:
-    return reports.price_tiers(warehouse(spark, root).main_table())
+    return reports.price_tiers(warehouse(spark, root).main_rows())
 
 
 def category_revenue_share(spark: SparkSession, root: str) -> DataFrame:
@@ -181,14 +181,14 @@ def category_revenue_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_yoy(spark: SparkSession, root: str) -> DataFrame:
-    return reports.category_yoy(warehouse(spark, root).main_table())
+    return reports.category_yoy(warehouse(spark, root).main_rows())
 
 
 def _rfm_metrics(spark: SparkSession, root: str) -> tuple[Warehouse, DataFrame]:
     """Per-person RFM metrics of the analytical table, stored once per warehouse."""
     w = warehouse(spark, root)
     if "rfm_metrics" not in w._stored:
-        w._stored["rfm_metrics"] = store(spark, reports.rfm_metrics(w.main_table()))
+        w._stored["rfm_metrics"] = store(spark, reports.rfm_metrics(w.main_rows(), lambda df: store(spark, df)))
     return w, w._stored["rfm_metrics"]
 
 
@@ -200,8 +200,9 @@ def _rfm_person_scores(spark: SparkSession, root: str) -> tuple[Warehouse, DataF
 
 
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
-    w, scores = _rfm_person_scores(spark, root)
-    return reports.rfm_scores(w.main_table(), scores)
+    rows = warehouse(spark, root).main_rows(keep=True)
+    _, scores = _rfm_person_scores(spark, root)
+    return reports.rfm_scores(rows, scores)
 
 
 def approx_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -318,7 +319,7 @@ def supply_demand_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivery_vs_review(spark: SparkSession, root: str) -> DataFrame:
-    return reports.delivery_vs_review(warehouse(spark, root).main_table())
+    return reports.delivery_vs_review(warehouse(spark, root).main_rows(keep=True))
 
 
 def customer_profile(spark: SparkSession, root: str) -> DataFrame:
