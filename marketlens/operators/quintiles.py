@@ -43,7 +43,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str, buckets: int | No
     ranged = df.repartitionByRange(buckets, *order).withColumn("_bucket", F.spark_partition_id())
     local = Window.partitionBy("_bucket").orderBy(*order)
     path = new_run_dir(spark, "ranks")
-    ranged.withColumn("_local", F.row_number().over(local)).write.parquet(path)
+    ranged.withColumn("_local", F.row_number().over(local)).write.parquet(path, compression="zstd")
     ranged = spark.read.parquet(path)
     sizes = ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

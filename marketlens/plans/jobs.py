@@ -134,7 +134,7 @@ def recency_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def category_sentiment(spark: SparkSession, root: str) -> DataFrame:
     w = warehouse(spark, root)
-    return reports.category_sentiment(w.fact_sales, w.dim_product, w.dim_review)
+    return reports.category_sentiment(w.fact_sales, w.dim_product, w.reviewed_items)
 
 
 def main_table(spark: SparkSession, root: str) -> DataFrame:
@@ -164,7 +164,7 @@ def first_basket_ltv(spark: SparkSession, root: str) -> DataFrame:
 
 def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
     w = warehouse(spark, root)
-    return reports.executive_kpis(w.fact_sales, w.dim_customer, w.dim_review, w.dim_product)
+    return reports.executive_kpis(w.fact_sales, w.dim_customer, w.reviewed_items, w.dim_product)
 
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -172,7 +172,7 @@ def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_tiers(spark: SparkSession, root: str) -> DataFrame:
-    return reports.price_tiers(warehouse(spark, root).main_rows())
+    return reports.price_tiers(warehouse(spark, root).main_rows("product_id", "item_price"))
 
 
 def category_revenue_share(spark: SparkSession, root: str) -> DataFrame:
@@ -181,14 +181,14 @@ def category_revenue_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_yoy(spark: SparkSession, root: str) -> DataFrame:
-    return reports.category_yoy(warehouse(spark, root).main_rows())
+    return reports.category_yoy(warehouse(spark, root).main_rows("order_purchase_timestamp", "product_category", "item_price"))
 
 
 def _rfm_metrics(spark: SparkSession, root: str) -> tuple[Warehouse, DataFrame]:
     """Per-person RFM metrics of the analytical table, stored once per warehouse."""
     w = warehouse(spark, root)
     if "rfm_metrics" not in w._stored:
-        w._stored["rfm_metrics"] = store(spark, reports.rfm_metrics(w.main_rows(), lambda df: store(spark, df)))
+        w._stored["rfm_metrics"] = store(spark, reports.rfm_metrics(w.main_rows(*reports.RFM_COLUMNS), lambda df: store(spark, df)))
     return w, w._stored["rfm_metrics"]
 
 
@@ -200,7 +200,7 @@ def _rfm_person_scores(spark: SparkSession, root: str) -> tuple[Warehouse, DataF
 
 
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
-    rows = warehouse(spark, root).main_rows(keep=True)
+    rows = warehouse(spark, root).main_rows(*reports.RFM_COLUMNS, keep=True)
     _, scores = _rfm_person_scores(spark, root)
     return reports.rfm_scores(rows, scores)
 
@@ -319,11 +319,12 @@ def supply_demand_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivery_vs_review(spark: SparkSession, root: str) -> DataFrame:
-    return reports.delivery_vs_review(warehouse(spark, root).main_rows(keep=True))
+    return reports.delivery_vs_review(warehouse(spark, root).main_rows(*reports.DELIVERY_COLUMNS, keep=True))
 
 
 def customer_profile(spark: SparkSession, root: str) -> DataFrame:
     w, scores = _rfm_person_scores(spark, root)
+    w.keep("customer_lifecycle")  # both segmentations read it
     return reports.customer_profile(w.dim_customer_latest, w.value_segments, w.recency_segments, scores)
 
 

@@ -25,3 +25,13 @@ def test_yearly_sales_do_not_store_the_dataset(spark, odd, monkeypatch):
     assert not warehouse._stored
     warehouse.main_table()
     assert rows(jobs.category_yoy(spark, odd)) == lazy
+
+
+def test_profiles_store_the_lifecycle_but_not_the_dataset(spark, odd, monkeypatch):
+    warehouse = Warehouse.from_root(spark, odd)
+    monkeypatch.setattr(jobs, "warehouse", lambda *_: warehouse)
+    profiles = jobs.customer_profile(spark, odd).select("customer_unique_id", "total_spend", "value_segment")
+    assert "main_table" not in warehouse._stored and "gold:customer_lifecycle" in warehouse._stored
+    segments = Warehouse.from_root(spark, odd).value_segments.toDF("customer_unique_id", "total_spend", "n", "days", "months", "value_segment")
+    expected = rows(segments.where("customer_unique_id is not null").select(*profiles.columns))
+    assert rows(profiles.where("value_segment is not null")) == expected
