@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.operators.reports import DELIVERY_COLUMNS, RFM_COLUMNS
 from marketlens.plans import jobs
 from marketlens.plans.loads import store_root_for
 from marketlens.sources.refresh import LayerStore
@@ -29,6 +30,9 @@ def dashboard_publish(spark: SparkSession, root: str) -> DataFrame:
     the exports change before the last one is stored, this raises and publishes nothing.
     """
     run, state, log = _store(spark, root).new_run(), jobs.exports_state(spark, root), []
+    shared = jobs.warehouse(spark, root)
+    shared.keep("fact_sales", "reviewed_items")  # nearly every report reads them
+    shared.main_rows(*{*RFM_COLUMNS, *DELIVERY_COLUMNS}, keep=True)
     for dashboard, datasets in DASHBOARDS.items():
         for dataset in datasets:
             log.append((dashboard, dataset, run.write(LAYER, dataset, getattr(jobs, dataset)(spark, root)).rows))
