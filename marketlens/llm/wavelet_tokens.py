@@ -33,11 +33,11 @@ from marketlens.llm.tables import store
 #: Ids of a shard, at least; a shard ends with the document that reaches this number.
 SHARD_IDS = 8_000_000
 END = 0
-#: Encoded stretches of text that a worker keeps at most (about 130 bytes each).
-KEPT = 1_000_000
+#: Encoded stretches of text that a worker keeps at most (some hundred bytes each).
+KEPT = 400_000
 
-#: Bytes of text that are encoded at once.
-SLICE_BYTES = 8 << 20
+#: Bytes of text that are encoded at once; a worker takes many times as much memory for them.
+SLICE_BYTES = 2 << 20
 
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: White space beyond ASCII in UTF-8.
