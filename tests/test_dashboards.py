@@ -32,7 +32,7 @@ def test_dashboards_are_published_as_one(spark, sf001, monkeypatch):
     assert dashboards._store(spark, sf001).current().run_id == before
 
 
-def test_dashboards_compute_the_sales_fact_once(spark, odd):
-    dashboards.dashboard_publish(spark, odd)
-    stored = jobs.warehouse(spark, odd)._stored
+def test_dashboards_compute_the_sales_fact_once(spark, small_exports):
+    dashboards.dashboard_publish(spark, small_exports)
+    stored = jobs.warehouse(spark, small_exports)._stored
     assert {"gold:fact_sales", "gold:reviewed_items", "main_rows"} <= set(stored) and "main_table" not in stored
