@@ -58,7 +58,7 @@ def small_exports(spark) -> str:
     day, price = dt.datetime(2018, 1, 10), Decimal("10.00")
     given = {
         "shoppers": [("c1", "u1", 1, "x", "SP"), ("c2", "u1", 2, "y", "RJ"), ("c3", "u2", 1, "x", "SP")],
-        "purchase_orders": [(f"o{i}", f"c{i}", "delivered", day + dt.timedelta(days=200 * i), None, None, day + dt.timedelta(days=200 * i + 3), day) for i in (1, 2, 3)],
+        "purchase_orders": [(f"o{i}", f"c{i}", "delivered", day + dt.timedelta(days=200 * i), None, None, day + dt.timedelta(days=201 * i + 3), day) for i in (1, 2, 3)],
         "order_lines": [("o1", 1, "p1", "s1", day, price, price), ("o1", 2, "p1", "s1", day, price, price), ("o2", 1, "p2", "s1", day, price, price), ("o3", 1, "p1", "s1", day, price, price)],
         "order_reviews": [("r1", "o1", 5, "good", "text", day, day), ("r2", "o1", 1, None, None, day, day), ("r3", "o2", 4, None, "text", day, day)],
         "merchants": [("s1", 9, "z", "MG")],
