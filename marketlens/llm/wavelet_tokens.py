@@ -15,10 +15,10 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,19 +27,23 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from marketlens.llm.tables import store
 
 #: Ids of a shard, at least; a shard ends with the document that reaches this number.
 SHARD_IDS = 8_000_000
 END = 0
-#: Encoded stretches of text that a worker keeps at most (some hundred bytes each).
-KEPT = 400_000
-
-#: Bytes of text that are encoded at once; a worker takes many times as much memory for them.
+#: Bytes of text in which each different stretch is encoded once.
+BLOCK_BYTES = 40 << 20
+#: Bytes of text that are split into stretches at once; a worker takes many times as much memory for them.
 SLICE_BYTES = 2 << 20
+#: Stretches that the library encodes at once; what it returns is large.
+AT_ONCE = 10_000
 
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_IS_WORD = np.array([byte < 128 and chr(byte).isalnum() for byte in range(256)])
+_IS_SIGN = np.array([32 < byte < 127 and not chr(byte).isalnum() for byte in range(256)])
 #: White space beyond ASCII in UTF-8.
 _WIDE_SPACES = [chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 
@@ -131,80 +135,118 @@ class WaveletMatrix:
         return ids
 
 
-class _Encoder(dict):
-    """Ids of stretches of text (little-endian, 32 bits), which repeat and are encoded once per worker."""
+class _Encoder:
+    """Ids of texts (little-endian).  Stretches of text repeat, and those already encoded are kept."""
 
     def __init__(self, tokenizer: str) -> None:
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
         self.library = Tokenizer.from_str(tokenizer)
         self.library.encode_special_tokens = True  # their names in a text are ordinary text
-
-    def _looked_up(self, stretches: list[str]) -> list[bytes]:
-        """The ids of different stretches."""
-        ids = list(map(self.get, stretches))
-        missing = [i for i, x in enumerate(ids) if x is None]
-        if not missing:
-            return ids
-        if len(self) >= KEPT:
-            self.clear()
-        for first in range(0, len(missing), 5_000):  # what the library returns is large
-            part = missing[first : first + 5_000]
-            for i, encoding in zip(part, self.library.encode_batch_fast([stretches[i] for i in part], add_special_tokens=False)):
-                ids[i] = array("I", encoding.ids).tobytes()
-                if len(stretches[i]) <= 64:
-                    self[stretches[i]] = ids[i]
-        return ids
-
-    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts one after another, each with its end id, and their bounds."""
-        ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
-        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
-        ends = ends - ends[0]
-        starts = _stretch_starts(data, ends)
-        offsets = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
-        stretches = pa.Array.from_buffers(pa.string(), len(starts), [None, offsets, pa.py_buffer(data)]).dictionary_encode()
-        known = [*self._looked_up(stretches.dictionary.to_numpy(zero_copy_only=False).tolist()), array("I", [END]).tobytes()]
-        # Each text is a row of stretches and the end id, the last one known.
-        pieces = np.insert(stretches.indices.to_numpy(), np.searchsorted(starts, ends[1:]), len(known) - 1)
-        sizes = np.array([len(ids) // 4 for ids in known])
-        firsts, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(known), "<u4")
-        lengths = sizes[pieces]
-        total = np.concatenate(([0], np.cumsum(lengths)))
-        ids = flat[np.repeat(firsts[pieces] - total[:-1], lengths) + np.arange(total[-1])]
-        return ids, total[np.concatenate(([0], np.searchsorted(starts, ends[1:]) + np.arange(1, len(ends))))]
-
-
-def _stretch_starts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Where texts (UTF-8, one after another) start, and where white space follows something else in them.
-
-    The tokenizer never joins text across such a place.  Rare white space beyond ASCII
-    starts no stretch, but counts as white space before others.
+        vocabulary = self.library.get_vocab()
+        #: Bytes of an id: 2 if the vocabulary allows, else 4.
+        self.width = 2 if len(vocabulary) <= 1 << 16 else 4
+        split = self.library.pre_tokenizer
+        #: Whether the tokenizer splits words from signs and keeps every byte of a text as one character of a token.
+        self.bytewise = isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space and self.library.normalizer is None
+        #: Characters of each token.
+        self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start without kept stretches."""
+        self.stretches, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def _looked_up(self, stretches: pa.StringArray) -> pa.BinaryArray:
+        """The ids of some stretches.
+
+        The library takes half the time for one text of many stretches as for many texts, so
+        a new text starts only where it would join a stretch to the one before.
+        """
+        data, ends = _bytes_of(stretches)
+        starts = ends[:-1][~_breaks(data, True)[ends[:-1]]] if self.bytewise else ends[:-1]
+        texts = [data[a:b].tobytes().decode() for a, b in zip(starts, [*starts[1:], len(data)])]
+        encoded = [encoding.ids for encoding in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(encoded), f"<u{self.width}")
+        if self.bytewise:
+            bounds = np.searchsorted(np.cumsum(self.lengths[ids]), ends, side="right")
+        else:
+            bounds = np.cumsum([0, *map(len, encoded)])
+        return _rows(bounds * self.width, ids)
+
+    def encode(self, texts: pa.StringArray) -> Iterator[pa.BinaryArray]:
+        """The ids of each text and the end id, a few megabytes of text at a time."""
+        end = pa.array([np.array([END], f"<u{self.width}").tobytes()], pa.binary())
+        for block in _slices(texts, BLOCK_BYTES):
+            if self.stretches.nbytes + self.ids.nbytes > block.nbytes:  # each block takes time for all that are kept
+                self._forget()
+            split = [_stretches(part, self.bytewise) for part in _slices(block, SLICE_BYTES)]
+            first = len(self.stretches)
+            coded = pa.chunked_array([self.stretches, *(stretches for stretches, _ in split)]).dictionary_encode().combine_chunks()
+            different = coded.dictionary
+            new = [self._looked_up(different.slice(i, AT_ONCE)) for i in range(first, len(different), AT_ONCE)]
+            self.stretches, self.ids = different, pa.concat_arrays([self.ids, *new])
+            known = pa.concat_arrays([self.ids, end])
+            for stretches, ends in split:
+                # Each text is a row of stretches and the end id, the last one known.
+                pieces = np.insert(coded.indices.to_numpy()[first : first + len(stretches)], ends, len(known) - 1)
+                data, bounds = _bytes_of(known.take(pa.array(pieces)))
+                yield _rows(bounds[np.concatenate(([0], ends + np.arange(1, len(ends) + 1)))], data)
+                first += len(stretches)
+
+
+def _bytes_of(values: pa.StringArray | pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values one after another, and their bounds."""
+    bounds = np.frombuffer(values.buffers()[1], np.int32)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(values.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _rows(bounds: np.ndarray, data: np.ndarray, kind: pa.DataType = pa.binary()) -> pa.Array:
+    """The values between these bounds."""
+    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
+
+
+def _breaks(data: np.ndarray, signs: bool) -> np.ndarray:
+    """For each place in a text (UTF-8) and its end, whether white space follows something else there.
+
+    With ``signs``, also whether a sign follows a letter or digit, all of ASCII.  The
+    tokenizer never joins text across such a place.  Rare white space beyond ASCII makes
+    no such place, but counts as white space before others.
     """
     space = _IS_SPACE[data]
-    first = np.zeros(len(data) + 1, bool)
-    first[1:-1] = space[1:] & ~space[:-1]
+    found = np.zeros(len(data) + 1, bool)
+    found[1:-1] = space[1:] & ~space[:-1]
     for wide in _WIDE_SPACES:
         if wide[0] in data:
             at = np.ones(max(0, len(data) - len(wide) + 1), bool)
             for i, byte in enumerate(wide):
                 at &= data[i : len(at) + i] == byte
-            first[np.flatnonzero(at) + len(wide)] = False
+            found[np.flatnonzero(at) + len(wide)] = False
+    if signs:
+        found[1:-1] |= _IS_SIGN[data[1:]] & _IS_WORD[data[:-1]]
+    return found
+
+
+def _stretches(texts: pa.StringArray, signs: bool) -> tuple[pa.StringArray, np.ndarray]:
+    """The stretches of all texts, and how many there are up to the end of each text."""
+    data, ends = _bytes_of(texts)
+    first = _breaks(data, signs)
     first[ends] = True
-    return np.flatnonzero(first[:-1])
+    starts = np.flatnonzero(first[:-1])
+    return _rows(np.append(starts, len(data)), data, pa.string()), np.searchsorted(starts, ends[1:])
 
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: str) -> _Encoder:
-    """One encoder per Python worker, so that later tasks find its stretches."""
+    """One encoder per Python worker, so that later tasks need not read the tokenizer again."""
     return _Encoder(tokenizer)
 
 
-def _slices(texts: pa.StringArray) -> Iterator[pa.StringArray]:
-    """Slices of a few megabytes; a single text is never cut."""
+def _slices(texts: pa.StringArray, size: int) -> Iterator[pa.StringArray]:
+    """Slices of about ``size`` bytes; a single text is never cut."""
     ends, first = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64), 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + SLICE_BYTES)))
+        last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + size)))
         yield texts.slice(first, last - first)
         first = last
 
@@ -213,17 +255,15 @@ def _encoded(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``(doc_id, ids, width)``: the token ids of each document and the end id, 16 bits each if the vocabulary allows."""
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = file.read()
-    width = 2 if Tokenizer.from_str(tokenizer).get_vocab_size() <= 1 << 16 else 4
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(tokenizer)
         for batch in batches:
             first = 0
-            for texts in _slices(batch.column(1).fill_null("")):
-                ids, bounds = _encoder(tokenizer).encode(texts)
-                buffers = [None, pa.py_buffer((bounds * width).astype(np.int32)), pa.py_buffer(ids.astype(f"<u{width}"))]
-                rows = pa.Array.from_buffers(pa.binary(), len(texts), buffers)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), rows, pa.array([width] * len(texts), pa.int32())], ["doc_id", "ids", "width"])
-                first += len(texts)
+            for rows in encoder.encode(batch.column(1).fill_null("")):
+                widths = pa.array([encoder.width] * len(rows), pa.int32())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(rows)), rows, widths], ["doc_id", "ids", "width"])
+                first += len(rows)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary, width int")
 

@@ -9,8 +9,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
+from tokenizers.pre_tokenizers import Whitespace
 
 from marketlens.llm import lexical_search, wavelet_tokens, whitening
 
@@ -126,6 +129,39 @@ def test_shards_return_the_tokens_of_the_library(spark, tmp_path):
     assert places == {(i, p) for (i, _), ids in want.items() for p, token in enumerate(ids) if token == 11}
 
 
+def _encoded_and_calls(tokenizer, texts):
+    """The ids of all texts, and how many texts the library got for them."""
+    encoder, given = wavelet_tokens._Encoder(tokenizer), []
+
+    class Counting:
+        def encode_batch_fast(self, batch, **options):
+            given.extend(batch)
+            return library.encode_batch_fast(batch, **options)
+
+    library, encoder.library = encoder.library, Counting()
+    rows = [row for rows in encoder.encode(pa.array(texts, pa.string())) for row in rows.to_pylist()]
+    return [np.frombuffer(row, f"<u{encoder.width}").tolist() for row in rows], len(given)
+
+
+def test_different_words_are_encoded_together(monkeypatch):
+    monkeypatch.setattr(wavelet_tokens, "SLICE_BYTES", 3_000)
+    pick = random.Random(8)
+    words = ["".join(pick.choices("abcdefgh\xe9", k=7)) + pick.choice(["", "", ",", "'s", "'ll.", "!?", "\xa0", "\u2026,", "_1"]) for _ in range(5_000)]
+    texts = [pick.choice(["", " ", "\n\n", ","]) + " ".join(words[i : i + 100]) + pick.choice(["", " ", "\n \n"]) for i in range(0, 5_000, 100)]
+    library = Tokenizer.from_file(wavelet_tokens.tokenizer_file())
+    with open(wavelet_tokens.tokenizer_file(), encoding="utf-8") as file:
+        got, calls = _encoded_and_calls(file.read(), ["", *texts, ""])
+    assert got == [[0], *(library.encode(text).ids + [0] for text in texts), [0]]
+    assert calls < 1_500
+
+
+def test_tokenizers_that_drop_white_space_encode_like_the_library():
+    library = Tokenizer(WordLevel({"?": 0, "tea": 1, "a_b": 2, ",": 3}, unk_token="?"))
+    library.pre_tokenizer = Whitespace()
+    texts = ["tea a_b, tea", " tea,\n\ntea cup ", "", "a_b"]
+    assert _encoded_and_calls(library.to_str(), texts)[0] == [library.encode(text).ids + [0] for text in texts]
+
+
 def test_no_documents_give_no_shards(spark, tmp_path):
     path = str(tmp_path / "shards")
     wavelet_tokens.write_shards(spark.createDataFrame([], "doc_id long, text string"), wavelet_tokens.tokenizer_file(), path)
